@@ -65,3 +65,13 @@ def week_label(day: Column) -> Column:
 def weekday_name(day: Column) -> Column:
     """Full English weekday name, Monday to Sunday."""
     return F.date_format(day, "EEEE")
+
+
+# The same reported-day rule in DuckDB SQL, for reference queries that check
+# the Spark results: trimmed text that is a real yyyy-MM-dd day, else null.
+DUCKDB_DAY = (
+    r"CASE WHEN regexp_full_match(regexp_replace(date, '^\s+|\s+$', '', 'g'), "
+    r"'[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    r"THEN try_strptime(regexp_replace(date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d')::DATE END"
+)
+DAYS_CTE = f"WITH obs AS (SELECT *, {DUCKDB_DAY} AS day FROM observations) "

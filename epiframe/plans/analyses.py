@@ -28,18 +28,12 @@ from epiframe.functions import (
     weekday_name,
     year_label,
 )
+from epiframe.functions.dates import DAYS_CTE
 from epiframe.operators.aggregate import grouped_sum, previous_present, ranked, top_k, top_k_per_group
 
 FLOW_TOTALS = {"total_cases": "new_cases", "total_deaths": "new_deaths",
                "total_recovered": "new_recovered"}
 
-# The reported day in DuckDB: trimmed text that is a real yyyy-MM-dd day.
-DUCKDB_DAY = (
-    r"CASE WHEN regexp_full_match(regexp_replace(date, '^\s+|\s+$', '', 'g'), "
-    r"'[0-9]{4}-[0-9]{2}-[0-9]{2}') "
-    r"THEN try_strptime(regexp_replace(date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d')::DATE END"
-)
-DAYS_CTE = f"WITH obs AS (SELECT *, {DUCKDB_DAY} AS day FROM observations) "
 
 
 def _duck_pct(a: str, b: str) -> str:

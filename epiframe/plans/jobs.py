@@ -9,8 +9,11 @@ Jobs that write tables put them under the shared folder named by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from epiframe.operators import conform, quality, timeseries, upsert
 from epiframe.plans import analyses as A
+from epiframe.session import run_dir
 from epiframe.sources.tables import observations, read_table
 
 
@@ -116,3 +119,65 @@ def top_countries_per_continent(spark: SparkSession, tables_dir: str) -> DataFra
 
 def peak_day_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.peak_day_by_country(observations(spark, tables_dir))
+
+
+# --- reporting quality ----------------------------------------------------------
+
+def dedupe_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the deduplicated observations with their copy counts, and read them back."""
+    out = run_dir(spark, "deduplicated")
+    quality.dedupe(observations(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def conflicting_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.conflicting_reports(observations(spark, tables_dir))
+
+
+def check_stored_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_stored_totals(observations(spark, tables_dir))
+
+
+def missing_country_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.missing_country_days(observations(spark, tables_dir))
+
+
+def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reporting_gaps(observations(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrivals(observations(spark, tables_dir), lag_days=28)
+
+
+def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.running_totals(observations(spark, tables_dir))
+
+
+def normalize_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform.normalize_observations(observations(spark, tables_dir))
+
+
+def conform_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map spellings to geography; unmatched spellings are written to a quarantine table."""
+    mapped = conform.conform_countries(observations(spark, tables_dir),
+                                       read_table(spark, tables_dir, "geography"))
+    out = run_dir(spark, "conformed-countries")
+    mapped.write.parquet(f"{out}/all")
+    result = spark.read.parquet(f"{out}/all")
+    conform.unmatched_spellings(result).write.parquet(f"{out}/unmatched")
+    return result
+
+
+def upsert_latest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the delivery batches into a latest-report table in two waves, then re-merge the second.
+
+    The re-merge shows that merging a batch again changes nothing.
+    """
+    obs = observations(spark, tables_dir)
+    middle = obs.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    target = f"{run_dir(spark, 'latest-reports')}/table"
+    early, late = obs.where(F.col("batch_id") < middle), obs.where(F.col("batch_id") >= middle)
+    upsert.merge_latest(spark, target, early)
+    upsert.merge_latest(spark, target, late)
+    return upsert.merge_latest(spark, target, late)
