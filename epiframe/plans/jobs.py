@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.operators import conform, quality, timeseries, upsert
+from epiframe.operators import conform, quality, stats, timeseries, upsert
 from epiframe.plans import analyses as A
-from epiframe.session import run_dir
-from epiframe.sources.tables import observations, read_table
+from epiframe.plans import warehouse
+from epiframe.session import run_dir, session_database, session_dir, source_tag
+from epiframe.sources import csv_io, landed, storage
+from epiframe.sources.tables import observations, read_table, table_path
 
 
 def world_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,3 +183,158 @@ def upsert_latest_observations(spark: SparkSession, tables_dir: str) -> DataFram
     upsert.merge_latest(spark, target, early)
     upsert.merge_latest(spark, target, late)
     return upsert.merge_latest(spark, target, late)
+
+
+# --- landed CSV ----------------------------------------------------------------
+
+def _classified_landing(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Parse the landed lines once and write accepted rows and quarantine side by side."""
+    classified = landed.classify(read_table(spark, tables_dir, "landed_lines"))
+    return landed.write_classified(classified, run_dir(spark, "landed-parse"))
+
+
+def parse_landed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted rows of the landed files; rejected lines go to a quarantine table beside them."""
+    accepted, _ = _classified_landing(spark, tables_dir)
+    return landed.read_parsed(spark, accepted)
+
+
+def quarantine_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected landed lines with where they came from and the first check they failed."""
+    _, rejected = _classified_landing(spark, tables_dir)
+    return landed.read_quarantine(spark, rejected)
+
+
+def land_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every landed file to a fresh folder on shared storage; list files and line counts."""
+    dest = f"{run_dir(spark, 'landing')}/files"
+    return landed.land_files(spark, read_table(spark, tables_dir, "landed_lines"), dest, overwrite=False)
+
+
+def load_observations_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop and reload the observations catalog table from the landed files; report counts."""
+    tag = source_tag(tables_dir)
+    database = warehouse.ensure_database(spark, session_database(spark, f"epiframe_load_{tag}"),
+                                         session_dir(spark, f"load-warehouse-{tag}"))
+    return warehouse.reload_observations_table(
+        spark, read_table(spark, tables_dir, "landed_lines"), f"{database}.observations",
+        run_dir(spark, "load-quarantine"))
+
+
+# --- warehouse and catalog ---------------------------------------------------------
+
+def _warehouse_database(spark: SparkSession, tables_dir: str) -> str:
+    return session_database(spark, f"epiframe_warehouse_{source_tag(tables_dir)}")
+
+
+def warehouse_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the warehouse from the landed files; one row per year/month partition."""
+    return warehouse.warehouse_setup(spark, read_table(spark, tables_dir, "landed_lines"),
+                                     _warehouse_database(spark, tables_dir),
+                                     session_dir(spark, f"warehouse-{source_tag(tables_dir)}"))
+
+
+def list_catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables and views of the warehouse database, after making sure it is set up."""
+    warehouse_setup(spark, tables_dir)
+    return warehouse.list_tables(spark, _warehouse_database(spark, tables_dir))
+
+
+def _observations_catalog(spark: SparkSession, tables_dir: str) -> str:
+    """Register the stored observations as an external catalog table; returns its name."""
+    tag = source_tag(tables_dir)
+    database = warehouse.ensure_database(spark, session_database(spark, f"epiframe_catalog_{tag}"),
+                                         session_dir(spark, f"catalog-{tag}"))
+    name = f"{database}.observations"
+    warehouse.register_external(spark, name, "parquet", table_path(tables_dir, "observations"))
+    return name
+
+
+def copy_to_parquet_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the observations table to a Parquet table unless it exists (the first call creates it)."""
+    source = _observations_catalog(spark, tables_dir)
+    target = f"{source.split('.')[0]}.observations_copy"
+    return warehouse.copy_to_parquet_once(spark, spark.table(source), target,
+                                          session_dir(spark, f"catalog-copy-{source_tag(tables_dir)}"))
+
+
+def country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored country summary view over the observations catalog table."""
+    source = _observations_catalog(spark, tables_dir)
+    database = source.split(".")[0]
+    warehouse.create_summary_views(spark, database, source, text_dates=True)
+    return spark.table(f"{database}.country_summary")
+
+
+def time_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored monthly summary view over the observations catalog table."""
+    source = _observations_catalog(spark, tables_dir)
+    database = source.split(".")[0]
+    warehouse.create_summary_views(spark, database, source, text_dates=True)
+    return spark.table(f"{database}.time_summary")
+
+
+def describe_table_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.describe_schema(spark.table(_observations_catalog(spark, tables_dir)))
+
+
+def load_batch_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the delivery batches into a year/month partitioned table."""
+    target = f"{run_dir(spark, 'batch-partitions')}/table"
+    return warehouse.replay_batches(spark, observations(spark, tables_dir), target, loads=4)
+
+
+def range_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country totals for 1 March to 31 May 2021, read from the month-partitioned layout."""
+    from datetime import date
+
+    path = f"{run_dir(spark, 'by-month')}/table"
+    warehouse.overwrite_partition_path(warehouse.with_year_month(observations(spark, tables_dir)), path)
+    return warehouse.range_country_totals(warehouse.read_partitioned(spark, path), date(2021, 3, 1),
+                                          date(2021, 5, 31))
+
+
+def cluster_by_country_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.cluster_by_key(observations(spark, tables_dir), f"{run_dir(spark, 'clustered')}/table",
+                                    ["country", "date", "continent"])
+
+
+def export_sample_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_io.export_sample(observations(spark, tables_dir), f"{run_dir(spark, 'sample-export')}/csv", n=999)
+
+
+def sample_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 1% Bernoulli sample of observations, written as a table and read back."""
+    out = f"{run_dir(spark, 'sample')}/table"
+    stats.sample_rows(observations(spark, tables_dir), fraction=0.01, seed=42).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+# --- profiles ------------------------------------------------------------------------
+
+def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.dataset_profile(observations(spark, tables_dir))
+
+
+def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.describe_numeric(observations(spark, tables_dir))
+
+
+def approx_describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.approx_describe_numeric(observations(spark, tables_dir))
+
+
+def approx_country_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.approx_country_days(observations(spark, tables_dir))
+
+
+def approx_country_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.approx_country_quartiles(observations(spark, tables_dir))
+
+
+def case_death_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.case_death_correlation(observations(spark, tables_dir))
+
+
+def storage_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return storage.storage_inventory(read_table(spark, tables_dir, "stored_files"))

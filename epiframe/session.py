@@ -45,6 +45,13 @@ def session_database(spark: SparkSession, name: str) -> str:
     return f"{name}_{_app_tag(spark)}".lower()
 
 
+def source_tag(path: str) -> str:
+    """A short stable tag for an input folder, so names built from it never mix two inputs."""
+    import hashlib
+
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:10]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
