@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epiframe.operators import conform, quality, stats, timeseries, upsert
 from epiframe.plans import analyses as A
-from epiframe.plans import warehouse
+from epiframe.plans import generate, models, sql_view, suite, warehouse
 from epiframe.session import run_dir, session_database, session_dir, source_tag
 from epiframe.sources import csv_io, landed, storage
 from epiframe.sources.tables import observations, read_table, table_path
@@ -338,3 +338,62 @@ def case_death_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def storage_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.storage_inventory(read_table(spark, tables_dir, "stored_files"))
+
+
+# --- suites ----------------------------------------------------------------------------
+
+def analysis_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run all twenty-one named analyses over one read of observations; store each result."""
+    root = run_dir(spark, "suite")
+    return suite.run_suite(spark, observations(spark, tables_dir), suite.FULL_PLAN,
+                           session_database(spark, f"epiframe_suite_{root.rsplit('-', 1)[-1]}"), root)
+
+
+def catalog_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog-table job: read observations by qualified table name and store nine results."""
+    root = run_dir(spark, "catalog-run")
+    return suite.catalog_analysis_run(spark, _observations_catalog(spark, tables_dir),
+                                      session_database(spark, f"epiframe_catalog_run_{root.rsplit('-', 1)[-1]}"),
+                                      root)
+
+
+def report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table behind the written report, stored one per section."""
+    root = run_dir(spark, "report")
+    return suite.report_tables(spark, observations(spark, tables_dir), read_table(spark, tables_dir, "stored_files"),
+                               session_database(spark, f"epiframe_report_{root.rsplit('-', 1)[-1]}"), root)
+
+
+# --- generation, models and ad hoc SQL ----------------------------------------------------
+
+def generate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generate 100,000 rows from the geography table, write them as CSV and read them back."""
+    out = f"{run_dir(spark, 'generated')}/csv"
+    table = generate.generate_observations(spark, read_table(spark, tables_dir, "geography"), n=100_000, seed=42)
+    csv_io.write_csv(table, out)
+    return csv_io.read_csv(spark, out, generate.GENERATED_SCHEMA)
+
+
+def local_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generate, land, load and analyse a synthetic table built from the geography table."""
+    root = run_dir(spark, "local-run")
+    return suite.local_analysis_run(spark, read_table(spark, tables_dir, "geography"),
+                                    session_database(spark, f"epiframe_local_{root.rsplit('-', 1)[-1]}"), root)
+
+
+def fit_wave_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.fit_wave_curve(observations(spark, tables_dir))
+
+
+def forecast_country_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.forecast_country_cases(observations(spark, tables_dir), horizon=14)
+
+
+# A sample ad hoc question: rows and cases per continent.
+SAMPLE_ADHOC_QUERY = ("SELECT continent, count(*) AS n_rows, sum(new_cases) AS total_cases "
+                      "FROM observations GROUP BY continent")
+
+
+def adhoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expose observations as the view ``observations`` and run a user's SQL over it."""
+    return sql_view.run_sql(spark, observations(spark, tables_dir), "observations", SAMPLE_ADHOC_QUERY)
