@@ -65,4 +65,7 @@ def test_results_do_not_depend_on_partitioning(obs, partitions):
     assert a.keys() == b.keys()
     for name in a:
         for key, value in a[name].items():
-            assert b[name][key] == pytest.approx(value, rel=1e-9), (name, key)
+            if isinstance(value, float):
+                assert b[name][key] == pytest.approx(value, rel=1e-9), (name, key)
+            else:
+                assert b[name][key] == value, (name, key)
