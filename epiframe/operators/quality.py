@@ -142,3 +142,21 @@ SELECT batch_id, count(*)::BIGINT AS n_rows,
        min(day) AS oldest_date
 FROM obs GROUP BY batch_id
 """
+
+
+def dropped_late_rows(obs: DataFrame, lag_days: int = 28) -> DataFrame:
+    """Per reported day, the rows that landed more than ``lag_days`` after it, with their cases.
+
+    The batch counterpart of the side output of the streaming daily world
+    cases: what a 28-day lateness cut-off leaves out, day by day.
+    """
+    day = report_day(obs)
+    late = day.isNotNull() & (F.datediff(F.to_date("ingested_at"), day) > lag_days)
+    return (obs.where(late).groupBy(day.alias("date"))
+               .agg(F.count(F.lit(1)).alias("n_dropped"), F.sum("new_cases").alias("dropped_cases")))
+
+
+DROPPED_LATE_ROWS_SQL = DAYS_CTE + """
+SELECT day AS date, count(*)::BIGINT AS n_dropped, sum(new_cases)::BIGINT AS dropped_cases
+FROM obs WHERE day IS NOT NULL AND ingested_at::DATE - day > 28 GROUP BY day
+"""

@@ -397,3 +397,13 @@ SAMPLE_ADHOC_QUERY = ("SELECT continent, count(*) AS n_rows, sum(new_cases) AS t
 def adhoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expose observations as the view ``observations`` and run a user's SQL over it."""
     return sql_view.run_sql(spark, observations(spark, tables_dir), "observations", SAMPLE_ADHOC_QUERY)
+
+
+def dropped_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dropped_late_rows(observations(spark, tables_dir), lag_days=28)
+
+
+def unmatched_country_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported country spellings that match no geography row, with their row counts."""
+    return conform.unmatched_spellings(conform.conform_countries(observations(spark, tables_dir),
+                                                                 read_table(spark, tables_dir, "geography")))
