@@ -18,9 +18,22 @@ from pyspark.sql import types as T
 EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_HAS_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]|[\s\x1c-\x1f]$"
+
+
 def parse_day(text: Column) -> Column:
-    """Strict ISO day from text; null for anything that is not a real day."""
-    return F.try_to_date(F.regexp_replace(text, EDGE_SPACE, ""), "yyyy-MM-dd")
+    """Strict ISO day from text; null for anything that is not a real day.
+
+    Clean ``yyyy-MM-dd`` text, nearly every row, takes a plain cast; only
+    text with surrounding white space pays for the Unicode-aware trim.
+    ``coalesce`` stops at the first non-null, so the second branch runs
+    for the few rows the first one rejects.
+    """
+    fast = F.when(text.rlike(ISO_DAY), text.try_cast("date"))
+    trimmed = F.when(text.rlike(_HAS_EDGE_SPACE),
+                     F.try_to_date(F.regexp_replace(text, EDGE_SPACE, ""), "yyyy-MM-dd"))
+    return F.coalesce(fast, trimmed)
 
 
 def report_day(df: DataFrame, col: str = "date") -> Column:

@@ -10,6 +10,7 @@ run.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,9 @@ NAMED_ANALYSES: dict[str, Callable[..., DataFrame]] = {
 
 Plan = Sequence[tuple[str, Mapping[str, Any]]]
 
+# How many result tables are written at the same time.
+WRITE_THREADS = 8
+
 
 def validate_plan(plan: Plan, known: Mapping[str, Callable[..., DataFrame]]) -> None:
     """Fail on an unknown or repeated name, before any work starts."""
@@ -65,12 +69,17 @@ def store_results(spark: SparkSession, results: Mapping[str, DataFrame], databas
     Row counts are read back from what was written.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/db'")
-    counts = []
-    for name, result in results.items():
-        path = f"{root}/{name}"
-        result.write.format("parquet").option("path", path).saveAsTable(f"{database}.{name}")
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
-                      .select(F.lit(name).alias(label), "n_rows"))
+
+    def store(item: tuple[str, DataFrame]) -> None:
+        name, result = item
+        result.write.format("parquet").option("path", f"{root}/{name}").saveAsTable(f"{database}.{name}")
+
+    # Results are small and independent: submit their jobs side by side so
+    # the cluster is not idle between them. Any failure is raised here.
+    with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(results))) as pool:
+        list(pool.map(store, results.items()))
+    counts = [spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("n_rows"))
+              .select(F.lit(name).alias(label), "n_rows") for name in results]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

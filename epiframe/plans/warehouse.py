@@ -209,7 +209,7 @@ def replay_batches(spark: SparkSession, obs: DataFrame, path: str, loads: int =
     approximate quantiles of batch_id, never from a list of batches.
     Returns one row per partition: the batch it holds and its row count.
     """
-    dated = with_year_month(obs)
+    dated = with_year_month(obs).checkpoint(eager=True)
     probs = [i / loads for i in range(1, loads)]
     bounds = sorted(set(dated.agg(F.percentile_approx("batch_id", probs, 10000)).first()[0] or [])) if probs else []
     edges = [None, *bounds, None]
