@@ -14,26 +14,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # White space as Unicode defines it, plus the ASCII separator controls that
-# Python's str.strip() also removes.
-EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Python's str.strip() also removes, listed for btrim, which needs no regular
+# expression: tab, line feed, vertical tab, form feed, carriage return, the four ASCII
+# separators, space, next line, no-break space, ogham space mark, the spaces
+# U+2000 to U+200A, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+
+
+def strip_space(text: Column) -> Column:
+    """Remove surrounding white space (the Unicode set above) without a regular expression."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_HAS_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]|[\s\x1c-\x1f]$"
 
 
 def parse_day(text: Column) -> Column:
     """Strict ISO day from text; null for anything that is not a real day.
 
     Clean ``yyyy-MM-dd`` text, nearly every row, takes a plain cast; only
-    text with surrounding white space pays for the Unicode-aware trim.
-    ``coalesce`` stops at the first non-null, so the second branch runs
-    for the few rows the first one rejects.
+    the few rows it rejects are trimmed and tried again (``coalesce`` stops
+    at the first non-null).
     """
     fast = F.when(text.rlike(ISO_DAY), text.try_cast("date"))
-    trimmed = F.when(text.rlike(_HAS_EDGE_SPACE),
-                     F.try_to_date(F.regexp_replace(text, EDGE_SPACE, ""), "yyyy-MM-dd"))
-    return F.coalesce(fast, trimmed)
+    trimmed = strip_space(text)
+    slow = F.when(trimmed.rlike(ISO_DAY), trimmed.try_cast("date"))
+    return F.coalesce(fast, slow)
 
 
 def report_day(df: DataFrame, col: str = "date") -> Column:
