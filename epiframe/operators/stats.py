@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,18 +53,69 @@ def _describe(df: DataFrame, columns: Sequence[str], quartiles) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles, interpolated linearly between closest ranks, without one task seeing all values.
+
+    Returns (column_name, q, value). Quantile q of the n sorted non-null
+    values v_0..v_{n-1} is v at position q * (n - 1), interpolated between
+    its neighbours. Values are first counted per distinct value (combined
+    map-side). That histogram is range-partitioned by value and written to
+    the checkpoint folder, so every later step sees the same partitions;
+    per-partition counts give each partition's starting rank, a window
+    inside each partition gives every distinct value its rank interval,
+    and only the values whose interval holds a wanted rank are kept.
+    """
+    spark = df.sparkSession
+    long = (df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                                     F.col(c).cast("double").alias("value"))
+                                           for c in columns])).alias("_e"))
+              .select("_e.column_name", "_e.value").where(F.col("value").isNotNull()))
+    hist = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = (hist.repartitionByRange("column_name", "value")
+                  .withColumn("_p", F.spark_partition_id()).checkpoint(eager=True))
+    per_part = ranged.groupBy("column_name", "_p").agg(F.sum("_n").alias("_pn"))
+    earlier = Window.partitionBy("column_name").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_part.select("column_name", "_p", F.coalesce(F.sum("_pn").over(earlier), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("column_name", "_p").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (ranged.join(starts, ["column_name", "_p"])
+                    .withColumn("_upto", F.col("_start") + F.sum("_n").over(inside)))
+    # Wanted ranks: a few rows per column, so the range join below broadcasts them.
+    totals = per_part.groupBy("column_name").agg(F.sum("_pn").alias("_total"))
+    q = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("q")
+    pos = totals.select("column_name", q, "_total").withColumn("_pos", F.col("q") * (F.col("_total") - 1))
+    wanted = (pos.select("column_name", "q", "_pos", F.explode(F.array(
+                  F.floor("_pos").cast("long"), F.ceil("_pos").cast("long"))).alias("_rank")).distinct())
+    hit = F.broadcast(wanted).join(
+        ranked, (wanted["column_name"] == ranked["column_name"])
+        & (ranked["_upto"] - ranked["_n"] <= wanted["_rank"]) & (wanted["_rank"] < ranked["_upto"]))
+    picked = hit.select(wanted["column_name"], "q", "_pos", "_rank", "value")
+    lo = F.min_by("value", "_rank")
+    hi = F.max_by("value", "_rank")
+    return (picked.groupBy("column_name", "q", "_pos")
+                  .agg(lo.alias("_lo"), hi.alias("_hi"))
+                  .select("column_name", "q", (F.col("_lo") + (F.col("_pos") - F.floor("_pos"))
+                                               * (F.col("_hi") - F.col("_lo"))).alias("value"))
+                  .unionByName(spark.createDataFrame([], "column_name string, q double, value double")))
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str] = COUNTERS) -> DataFrame:
     """Count, mean, sample standard deviation, min, interpolated quartiles and max per column.
 
-    Quartiles are exact (linear interpolation between closest ranks). The
-    exact percentile keeps one entry per distinct value while aggregating,
-    so memory grows with the number of distinct values; for columns with
-    unbounded distinct values use ``approx_describe_numeric``.
+    Quartiles are exact and come from ``exact_quantiles``, which never holds
+    a column's distinct values in one task; the other statistics come from
+    one aggregation pass. Everything but count is null for a column with
+    no values.
     """
-    def exact(c: str) -> Column:
-        return F.percentile(F.col(c), F.array(*[F.lit(q) for q in QUARTILES])).cast("array<double>")
-
-    return _describe(df, columns, exact)
+    def none(c: str) -> Column:
+        return F.array(*[F.lit(None)] * len(QUARTILES)).cast("array<double>")
+
+    basics = _describe(df, columns, none).drop("p25", "p50", "p75")
+    quartiles = (exact_quantiles(df, columns, QUARTILES)
+                 .groupBy("column_name")
+                 .agg(*[F.max(F.when(F.col("q") == q, F.col("value"))).alias(name)
+                        for q, name in zip(QUARTILES, ("p25", "p50", "p75"))]))
+    return (basics.join(quartiles, "column_name", "left")
+                  .select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
 def approx_describe_numeric(df: DataFrame, columns: Sequence[str] = COUNTERS) -> DataFrame:
