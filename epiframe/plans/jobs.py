@@ -390,7 +390,7 @@ def forecast_country_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # A sample ad hoc question: rows and cases per continent.
-SAMPLE_ADHOC_QUERY = ("SELECT continent, count(*) AS n_rows, sum(new_cases) AS total_cases "
+SAMPLE_ADHOC_QUERY = ("SELECT continent, count(*) AS n_rows, CAST(sum(new_cases) AS BIGINT) AS total_cases "
                       "FROM observations GROUP BY continent")
 
 
