@@ -11,8 +11,6 @@ import pytest
 
 REPO = str(Path(__file__).resolve().parents[1])
 sys.path.insert(0, REPO)
-# Python workers start from the JVM's environment: let them import the library too.
-os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH")) if p)
 
 
 def data_root() -> str:
