@@ -375,10 +375,13 @@ def generate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def local_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Generate, land, load and analyse a synthetic table built from the geography table."""
+    """Generate as many rows as the stored observations hold from the geography table, then land,
+    load and analyse them end to end."""
     root = run_dir(spark, "local-run")
+    n = observations(spark, tables_dir).count()
     return suite.local_analysis_run(spark, read_table(spark, tables_dir, "geography"),
-                                    session_database(spark, f"epiframe_local_{root.rsplit('-', 1)[-1]}"), root)
+                                    session_database(spark, f"epiframe_local_{root.rsplit('-', 1)[-1]}"), root,
+                                    n=max(n, 1))
 
 
 def fit_wave_curve(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,3 +30,63 @@ def test_counts_match_each_analysis(spark, sf0001):
     assert got == {"country_totals": A.country_totals(obs).count(), "monthly_deaths": 12, "weekly_trend": 52}
     assert spark.table(f"{db}.country_totals").agg(F.sum("total_cases")).first()[0] == \
         A.world_totals(obs).first()[0]
+
+
+def _counts(df, label="analysis"):
+    return {r[label]: r.n_rows for r in df.collect()}
+
+
+def test_catalog_and_report_runs_match_each_analysis(spark, sf0001):
+    from epiframe.operators import stats
+    from epiframe.sources import storage
+    from epiframe.sources.tables import read_table
+
+    obs = observations(spark, sf0001)
+    table = f"c_{uuid.uuid4().hex[:8]}"
+    obs.write.option("path", tempfile.mkdtemp() + "/t").saveAsTable(table)
+    got = _counts(suite.catalog_analysis_run(spark, f"default.{table}", f"r_{uuid.uuid4().hex[:8]}",
+                                             tempfile.mkdtemp()))
+    assert got == {name: suite.NAMED_ANALYSES[name](obs, **params).count() for name, params in suite.CATALOG_PLAN}
+    files = read_table(spark, sf0001, "stored_files")
+    report = _counts(suite.report_tables(spark, obs, files, f"r_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp()),
+                     "section")
+    assert report["describe_numeric"] == 6 and report["dataset_profile"] == 1
+    assert report["storage_inventory"] == storage.storage_inventory(files).count()
+    assert report["monthly_deaths"] == 12 and report["mortality_by_country"] == 10
+    assert len(report) == 11 and stats.dataset_profile(obs).first().n_rows == obs.count()
+
+
+def test_csv_run_reads_first_existing_location(spark, sf0001):
+    from epiframe.sources import landed
+    from epiframe.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="csvrun-")
+    landed.land_files(spark, read_table(spark, sf0001, "landed_lines"), f"{root}/landed")
+    got = _counts(suite.csv_analysis_run(spark, [f"{root}/missing", f"{root}/landed"],
+                                         f"r_{uuid.uuid4().hex[:8]}", f"{root}/out"))
+    rows = landed.load_with_fallback(spark, [f"{root}/landed"]).drop("file_path", "line_no")
+    assert got["country_totals"] == A.country_totals(rows).count()
+    assert got["chart_series"] == 3 * A.yearly_trend(rows).count()
+    assert len(got) == 12
+
+
+def test_inferred_schema_names_from_header(spark):
+    from epiframe.sources import landed
+
+    root = tempfile.mkdtemp(prefix="infer-")
+    with open(f"{root}/a.csv", "w", encoding="utf-8") as f:
+        f.write("date,country,new_cases\n2021-01-01,Velmora,5\n2021-01-02,Kasheth,7 \n")
+    df = landed.read_csv_inferred(spark, root)
+    assert df.columns == ["date", "country", "new_cases"]
+    assert dict(df.dtypes)["new_cases"] == "int" and df.count() == 2
+
+
+def test_local_run_end_to_end(spark, sf0001):
+    from epiframe.sources.tables import read_table
+
+    geography = read_table(spark, sf0001, "geography")
+    got = _counts(suite.local_analysis_run(spark, geography, f"l_{uuid.uuid4().hex[:8]}",
+                                           tempfile.mkdtemp(prefix="local-"), n=2_000))
+    assert got["world_totals"] == 1 and got["dataset_profile"] == 1 and got["describe_numeric"] == 6
+    assert got["country_totals"] == geography.count()
+    assert got["storage_inventory"] == 1
