@@ -1,8 +1,8 @@
 """Run several analyses over one input and store each result as its own table.
 
-The input is checkpointed once to the shared checkpoint folder, so every
-analysis reads the same materialised rows (read once, reused) and a lost
-executor recomputes from the checkpoint instead of the source. Names are
+The input is read once and written, as the few columns the analyses use,
+to a Parquet table in the shared folder; every analysis reads that table,
+so a lost executor recomputes from it instead of from the source. Names are
 validated before anything runs; an error in any analysis fails the whole
 run.
 """
@@ -16,8 +16,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiframe.functions import report_day
 from epiframe.operators import stats
 from epiframe.plans import analyses as A
+from epiframe.schema import FLOWS
 from epiframe.sources import landed, storage
 
 # The named analyses a suite may run, by name.
@@ -86,11 +88,26 @@ def store_results(spark: SparkSession, results: Mapping[str, DataFrame], databas
     return out
 
 
+ANALYSIS_INPUT = ["date", "country", "continent", *FLOWS]
+
+
+def materialize(obs: DataFrame, path: str) -> DataFrame:
+    """Write the columns the analyses read, with the day parsed once, and read them back.
+
+    A Parquet table in the shared folder rather than an in-memory cache: it
+    survives lost executors, keeps column pruning and filter pushdown for
+    every analysis, and holds six of the eleven columns.
+    """
+    (obs.select(report_day(obs).alias("date"), *ANALYSIS_INPUT[1:])
+        .write.parquet(path))
+    return obs.sparkSession.read.parquet(path)
+
+
 def run_suite(spark: SparkSession, obs: DataFrame, plan: Plan, database: str, root: str,
               known: Mapping[str, Callable[..., DataFrame]] = NAMED_ANALYSES) -> DataFrame:
-    """Run each (name, params) of ``plan`` over ``obs`` once and store its result."""
+    """Run each (name, params) of ``plan`` over one read of ``obs`` and store each result."""
     validate_plan(plan, known)
-    shared = obs.checkpoint(eager=True)
+    shared = materialize(obs, f"{root}/_input")
     results = {name: known[name](shared, **dict(params)) for name, params in plan}
     return store_results(spark, results, database, root)
 
@@ -143,7 +160,7 @@ def csv_analysis_run(spark: SparkSession, locations: list[str], database: str, r
 
     Counters are 64-bit integers from the fixed parsing rules.
     """
-    rows = landed.load_with_fallback(spark, locations).drop("file_path", "line_no").checkpoint(eager=True)
+    rows = landed.load_with_fallback(spark, locations).drop("file_path", "line_no")
     known = {**NAMED_ANALYSES,
              "continent_share": A.continent_share,
              "chart_series": lambda obs: A.chart_series(A.yearly_trend(obs))}
@@ -165,8 +182,7 @@ def report_tables(spark: SparkSession, obs: DataFrame, stored_files: DataFrame,
     known = {**NAMED_ANALYSES, "dataset_profile": stats.dataset_profile,
              "describe_numeric": stats.describe_numeric}
     validate_plan(REPORT_PLAN, known)
-    shared = obs.checkpoint(eager=True)
-    results = {name: known[name](shared, **params) for name, params in REPORT_PLAN}
+    results = {name: known[name](obs, **params) for name, params in REPORT_PLAN}
     results["storage_inventory"] = storage.storage_inventory(stored_files)
     return store_results(spark, results, database, root, label="section")
 
@@ -187,7 +203,7 @@ def local_analysis_run(spark: SparkSession, geography: DataFrame, database: str,
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/db'")
     warehouse.reload_observations_table(spark, landed.read_landed_files(spark, landing),
                                         f"{database}.observations", f"{root}/load")
-    obs = spark.table(f"{database}.observations").checkpoint(eager=True)
+    obs = spark.table(f"{database}.observations")
     known = {**NAMED_ANALYSES, "continent_share": A.continent_share,
              "chart_series": lambda o: A.chart_series(A.yearly_trend(o)),
              "dataset_profile": stats.dataset_profile, "describe_numeric": stats.describe_numeric}

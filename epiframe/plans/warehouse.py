@@ -206,10 +206,11 @@ def replay_batches(spark: SparkSession, obs: DataFrame, path: str, loads: int =
     which is what loading the wave's batches one after another leaves
     behind, so the final table equals batch-by-batch loading while the job
     writes each month at most ``loads`` times. Wave bounds come from
-    approximate quantiles of batch_id, never from a list of batches.
+    approximate quantiles of batch_id, never from a list of batches, and
+    each wave's batch_id range prunes Parquet row groups of the source.
     Returns one row per partition: the batch it holds and its row count.
     """
-    dated = with_year_month(obs).checkpoint(eager=True)
+    dated = with_year_month(obs)
     probs = [i / loads for i in range(1, loads)]
     bounds = sorted(set(dated.agg(F.percentile_approx("batch_id", probs, 10000)).first()[0] or [])) if probs else []
     edges = [None, *bounds, None]
