@@ -59,3 +59,8 @@ def human_size(n_bytes: Column | str) -> Column:
             .when(b < mib, F.concat(_two_decimals_half_even(b, kib), F.lit(" KB")))
             .when(b < gib, F.concat(_two_decimals_half_even(b, mib), F.lit(" MB")))
             .otherwise(F.concat(_two_decimals_half_even(b, gib), F.lit(" GB"))))
+
+
+def thousands(value: Column | str, places: int = 0) -> Column:
+    """A number as text with thousands separators and fixed decimals, for printed summaries."""
+    return F.format_number(_col(value), places)

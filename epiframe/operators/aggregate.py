@@ -59,3 +59,8 @@ def previous_present(df: DataFrame, key: str, value: str, prev_col: str) -> Data
     w = Window.orderBy(key)
     return (df.withColumn(prev_col, F.lag(value).over(w))
               .withColumn("_has_prev", F.lag(F.lit(True)).over(w)))
+
+
+def preview(df: DataFrame, n: int = 10) -> DataFrame:
+    """A few rows in a fixed order (every column ascending), so a preview is repeatable."""
+    return top_k(df, [F.asc_nulls_first(c) for c in df.columns], n)

@@ -11,9 +11,6 @@ COUNTERS = FLOWS + STORED_TOTALS
 # The nine columns of a landed CSV file, in file order.
 CSV_COLUMNS = ["date", "country", "continent", *COUNTERS]
 
-# The stored observations table: the CSV columns plus delivery metadata.
-OBSERVATION_COLUMNS = [*CSV_COLUMNS, "batch_id", "ingested_at"]
-
 OBSERVATIONS_SCHEMA = T.StructType(
     [T.StructField("date", T.StringType()),
      T.StructField("country", T.StringType()),
@@ -22,19 +19,3 @@ OBSERVATIONS_SCHEMA = T.StructType(
     + [T.StructField("batch_id", T.LongType()),
        T.StructField("ingested_at", T.TimestampNTZType())]
 )
-
-# Rows parsed from landed CSV: typed, with where each line came from.
-PARSED_SCHEMA = T.StructType(
-    [T.StructField("file_path", T.StringType()),
-     T.StructField("line_no", T.LongType()),
-     T.StructField("date", T.DateType()),
-     T.StructField("country", T.StringType()),
-     T.StructField("continent", T.StringType())]
-    + [T.StructField(c, T.LongType()) for c in COUNTERS]
-)
-
-LANDED_LINES_SCHEMA = T.StructType(
-    [T.StructField("file_path", T.StringType()),
-     T.StructField("line_no", T.LongType()),
-     T.StructField("line", T.StringType())]
-)

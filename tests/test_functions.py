@@ -55,3 +55,17 @@ def test_clean_text_trims_collapses_and_composes(spark):
     assert got == ["Velmora", "Dun March", "Saint-\u00c9lanor", None, None, None, "Saint-\u00c9lanor"]
     twice = one_column(spark, got).select(clean_text(F.col("v"))).collect()
     assert [r[0] for r in twice] == got
+
+
+def test_thousands_and_counter_casts(spark):
+    from epiframe.functions.numeric import thousands
+    from epiframe.operators.aggregate import preview
+    from epiframe.sources.landed import cast_counters
+
+    df = spark.createDataFrame([(1234567, "12", "x"), (5, " 7", "12.0")], "a long, new_cases string, new_deaths string")
+    assert [r[0] for r in df.select(thousands("a")).collect()] == ["1,234,567", "5"]
+    assert [r[0] for r in df.select(thousands("a", 2)).collect()] == ["1,234,567.00", "5.00"]
+    cast = cast_counters(df)
+    assert dict(cast.dtypes)["new_cases"] == "bigint"
+    assert [tuple(r)[1:] for r in cast.collect()] == [(12, None), (7, None)]
+    assert [r.a for r in preview(df, 1).collect()] == [5]
