@@ -43,8 +43,12 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(target)
 
 
-def observation_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Observations arriving as Parquet files in ``source``, a few files per micro-batch."""
+# Files taken per micro-batch: large enough that a batch keeps a cluster busy.
+FILES_PER_BATCH = 200
+
+
+def observation_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Observations arriving as Parquet files in ``source``, up to ``files_per_batch`` per micro-batch."""
     return (spark.readStream.schema(OBSERVATIONS_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
@@ -52,7 +56,7 @@ def observation_stream(spark: SparkSession, source: str, files_per_batch: int =
 # --- landed files into the observations table ------------------------------------------
 
 def ingest_landed_files(spark: SparkSession, source: str, checkpoint: str, table: str, quarantine: str,
-                        files_per_batch: int = 4, trigger_once: bool = True) -> StreamingQuery:
+                        files_per_batch: int = FILES_PER_BATCH, trigger_once: bool = True) -> StreamingQuery:
     """Parse newly landed CSV files with the fixed rules; append accepted rows and quarantine the rest.
 
     Each micro-batch numbers its files' lines in parallel, classifies them
@@ -78,13 +82,14 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 # --- observations into a year/month partitioned table ------------------------------------
 
 def append_partitioned(spark: SparkSession, source: str, checkpoint: str, table: str, quarantine: str,
-                       trigger_once: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+                       trigger_once: bool = True,
+                       files_per_batch: int = FILES_PER_BATCH) -> tuple[StreamingQuery, StreamingQuery]:
     """Append streamed rows with a real day into year/month partitions; quarantine the rest.
 
     Both outputs are file sinks, whose commit logs give exactly-once
     appends across restarts.
     """
-    stream = observation_stream(spark, source)
+    stream = observation_stream(spark, source, files_per_batch)
     day = report_day(stream)
     dated = (stream.withColumn("day", day).where(F.col("day").isNotNull())
                    .withColumn("year", year_label(F.col("day")))
@@ -107,13 +112,14 @@ def read_partition_counts(spark: SparkSession, table: str) -> DataFrame:
 # --- running continent totals -------------------------------------------------------------
 
 def continent_totals(spark: SparkSession, source: str, checkpoint: str, output: str,
-                     trigger_once: bool = True) -> StreamingQuery:
+                     trigger_once: bool = True,
+                     files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keep cases, deaths and recoveries per continent current; each batch writes the full table.
 
     The state holds one row per continent, so the complete output of each
     micro-batch is small.
     """
-    totals = (observation_stream(spark, source).groupBy("continent")
+    totals = (observation_stream(spark, source, files_per_batch).groupBy("continent")
               .agg(F.sum("new_cases").alias("total_cases"), F.sum("new_deaths").alias("total_deaths"),
                    F.sum("new_recovered").alias("total_recovered")))
     return _start(totals.writeStream.outputMode("complete")
@@ -130,7 +136,8 @@ def read_latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
 # --- world cases per day with a lateness cut-off ------------------------------------------
 
 def daily_world_cases(spark: SparkSession, source: str, checkpoint: str, output: str, lag_days: int = 28,
-                      trigger_once: bool = True) -> StreamingQuery:
+                      trigger_once: bool = True,
+                      files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """World cases per day from rows at most ``lag_days`` late; later rows only counted aside.
 
     A row is late when the calendar date it was ingested is more than
@@ -138,7 +145,7 @@ def daily_world_cases(spark: SparkSession, source: str, checkpoint: str, output:
     both the result and the side count of dropped rows; its state is one
     row per day.
     """
-    stream = observation_stream(spark, source)
+    stream = observation_stream(spark, source, files_per_batch)
     day = report_day(stream)
     late = F.datediff(F.to_date("ingested_at"), day) > lag_days
     per_day = (stream.where(day.isNotNull())
@@ -161,14 +168,15 @@ def read_dropped_late_rows(spark: SparkSession, output: str) -> DataFrame:
 # --- per-country daily and cumulative cases -------------------------------------------------
 
 def country_daily_cases(spark: SparkSession, source: str, checkpoint: str, output: str,
-                        trigger_once: bool = True) -> StreamingQuery:
+                        trigger_once: bool = True,
+                        files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Per (country, day) case sums, late rows included; each batch writes the days it changed.
 
     The state is one row per country and day. Cumulative values are derived
     when reading, so a late row updates its day and every later cumulative
     value of its country.
     """
-    stream = observation_stream(spark, source)
+    stream = observation_stream(spark, source, files_per_batch)
     day = report_day(stream)
     daily = (stream.where(F.col("country").isNotNull() & day.isNotNull())
              .groupBy("country", day.alias("date"))

@@ -35,7 +35,8 @@ def _deliver_in_two_runs(spark, tables, start):
 
 def test_partition_append(spark, tables):
     def start(root, source):
-        return streams.append_partitioned(spark, source, f"{root}/ck", f"{root}/table", f"{root}/quarantine")
+        return streams.append_partitioned(spark, source, f"{root}/ck", f"{root}/table", f"{root}/quarantine",
+                                          files_per_batch=1)
 
     root = _deliver_in_two_runs(spark, tables, start)
     got = streams.read_partition_counts(spark, f"{root}/table").collect()
@@ -46,7 +47,7 @@ def test_partition_append(spark, tables):
 
 def test_continent_totals(spark, tables):
     def start(root, source):
-        return [streams.continent_totals(spark, source, f"{root}/ck", f"{root}/out")]
+        return [streams.continent_totals(spark, source, f"{root}/ck", f"{root}/out", files_per_batch=1)]
 
     root = _deliver_in_two_runs(spark, tables, start)
     got = streams.read_latest_snapshot(spark, f"{root}/out").collect()
@@ -55,7 +56,7 @@ def test_continent_totals(spark, tables):
 
 def test_daily_world_cases_and_late_side_count(spark, tables):
     def start(root, source):
-        return [streams.daily_world_cases(spark, source, f"{root}/ck", f"{root}/out", lag_days=28)]
+        return [streams.daily_world_cases(spark, source, f"{root}/ck", f"{root}/out", lag_days=28, files_per_batch=1)]
 
     root = _deliver_in_two_runs(spark, tables, start)
     got = streams.read_daily_world_cases(spark, f"{root}/out").collect()
@@ -67,7 +68,7 @@ def test_daily_world_cases_and_late_side_count(spark, tables):
 
 def test_running_totals(spark, tables):
     def start(root, source):
-        return [streams.country_daily_cases(spark, source, f"{root}/ck", f"{root}/out")]
+        return [streams.country_daily_cases(spark, source, f"{root}/ck", f"{root}/out", files_per_batch=1)]
 
     root = _deliver_in_two_runs(spark, tables, start)
     got = streams.read_running_cases(spark, f"{root}/out").collect()
@@ -82,9 +83,11 @@ def test_ingest_landed_files_exactly_once(spark, tables):
     half = files[: len(files) // 2]
     for group in (half, [f for f in files if f not in half]):
         landed.land_files(spark, lines.where(F.col("file_path").isin(group)), source, overwrite=True)
-        streams.ingest_landed_files(spark, source, f"{root}/ck", f"{root}/table", f"{root}/q").awaitTermination()
+        streams.ingest_landed_files(spark, source, f"{root}/ck", f"{root}/table", f"{root}/q",
+                                    files_per_batch=3).awaitTermination()
     # A third run with nothing new must not add anything.
-    streams.ingest_landed_files(spark, source, f"{root}/ck", f"{root}/table", f"{root}/q").awaitTermination()
+    streams.ingest_landed_files(spark, source, f"{root}/ck", f"{root}/table", f"{root}/q",
+                                    files_per_batch=3).awaitTermination()
     got = streams.read_ingested(spark, f"{root}/table").collect()
     assert_same_rows(got, duck(tables).execute(landed.PARSE_LANDED_CSV_SQL).fetchall())
     rejected = spark.read.parquet(f"{root}/q").count()
