@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.functions import month_of_year, report_day, year_label
-from epiframe.functions.dates import DAYS_CTE
+from epiframe.functions.dates import DAYS_CTE, WHITE_SPACE
 from epiframe.schema import COUNTERS
 from epiframe.session import session_conf
 from epiframe.sources import landed
@@ -48,8 +48,10 @@ FROM {source}
 GROUP BY date_format({day}, 'yyyy-MM')
 """
 
-# The reported day in Spark SQL, for views over tables with text dates.
-TEXT_DAY_SQL = r"try_to_date(regexp_replace(date, '(?U)^\\s+|\\s+$', ''), 'yyyy-MM-dd')"
+# The reported day in Spark SQL, for views over tables with text dates: the
+# same white-space set as ``parse_day``, written as SQL unicode escapes.
+_SQL_WHITE_SPACE = "".join(f"\\u{ord(c):04x}" for c in WHITE_SPACE)
+TEXT_DAY_SQL = f"try_to_date(btrim(date, '{_SQL_WHITE_SPACE}'), 'yyyy-MM-dd')"
 
 
 def ensure_database(spark: SparkSession, name: str, location: str) -> str:
