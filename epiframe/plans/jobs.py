@@ -188,9 +188,13 @@ def upsert_latest_observations(spark: SparkSession, tables_dir: str) -> DataFram
 # --- landed CSV ----------------------------------------------------------------
 
 def _classified_landing(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """Parse the landed lines once and write accepted rows and quarantine side by side."""
+    """Parse the landed lines once, write accepted rows and quarantine side by side, and report
+    the accepted and rejected counts as a one-row table next to them."""
+    root = run_dir(spark, "landed-parse")
     classified = landed.classify(read_table(spark, tables_dir, "landed_lines"))
-    return landed.write_classified(classified, run_dir(spark, "landed-parse"))
+    accepted, rejected = landed.write_classified(classified, f"{root}/lines")
+    landed.status_counts(spark, accepted).write.parquet(f"{root}/counts")
+    return accepted, rejected
 
 
 def parse_landed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
