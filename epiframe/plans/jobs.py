@@ -346,18 +346,23 @@ def storage_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- suites ----------------------------------------------------------------------------
 
+def _run_database(spark: SparkSession, prefix: str, root: str) -> str:
+    """A database name tied to one run folder, so each run stores its tables apart."""
+    return session_database(spark, f"{prefix}_{root.rsplit('-', 1)[-1]}")
+
+
 def analysis_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run all twenty-one named analyses over one read of observations; store each result."""
     root = run_dir(spark, "suite")
     return suite.run_suite(spark, observations(spark, tables_dir), suite.FULL_PLAN,
-                           session_database(spark, f"epiframe_suite_{root.rsplit('-', 1)[-1]}"), root)
+                           _run_database(spark, "epiframe_suite", root), root)
 
 
 def catalog_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalog-table job: read observations by qualified table name and store nine results."""
     root = run_dir(spark, "catalog-run")
     return suite.catalog_analysis_run(spark, _observations_catalog(spark, tables_dir),
-                                      session_database(spark, f"epiframe_catalog_run_{root.rsplit('-', 1)[-1]}"),
+                                      _run_database(spark, "epiframe_catalog_run", root),
                                       root)
 
 
@@ -365,7 +370,7 @@ def report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every table behind the written report, stored one per section."""
     root = run_dir(spark, "report")
     return suite.report_tables(spark, observations(spark, tables_dir), read_table(spark, tables_dir, "stored_files"),
-                               session_database(spark, f"epiframe_report_{root.rsplit('-', 1)[-1]}"), root)
+                               _run_database(spark, "epiframe_report", root), root)
 
 
 # --- generation, models and ad hoc SQL ----------------------------------------------------
@@ -384,7 +389,7 @@ def local_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "local-run")
     n = observations(spark, tables_dir).count()
     return suite.local_analysis_run(spark, read_table(spark, tables_dir, "geography"),
-                                    session_database(spark, f"epiframe_local_{root.rsplit('-', 1)[-1]}"), root,
+                                    _run_database(spark, "epiframe_local", root), root,
                                     n=max(n, 1))
 
 
