@@ -529,3 +529,26 @@ SELECT year AS label, 'yearly_cases' AS series, yearly_cases AS value FROM y
 UNION ALL SELECT year, 'yearly_deaths', yearly_deaths FROM y
 UNION ALL SELECT year, 'yearly_recovered', yearly_recovered FROM y
 """
+
+
+def country_rates_by_month(obs: DataFrame) -> DataFrame:
+    """Per country and calendar month: cases, deaths, recoveries and both percentages.
+
+    Rows without a country or a real day are left out; a month with no
+    cases has null rates.
+    """
+    day = report_day(obs)
+    monthly = grouped_sum(obs.where(F.col("country").isNotNull() & day.isNotNull()),
+                          ["country", month_label(day).alias("month")], FLOW_TOTALS)
+    return (monthly.withColumn("mortality_rate", pct("total_deaths", "total_cases"))
+                   .withColumn("recovery_rate", pct("total_recovered", "total_cases"))
+                   .orderBy("country", "month"))
+
+
+COUNTRY_RATES_BY_MONTH_SQL = DAYS_CTE + f"""
+SELECT country, strftime(day, '%Y-%m') AS month, sum(new_cases)::BIGINT AS total_cases,
+       sum(new_deaths)::BIGINT AS total_deaths, sum(new_recovered)::BIGINT AS total_recovered,
+       {_duck_pct('sum(new_deaths)', 'sum(new_cases)')} AS mortality_rate,
+       {_duck_pct('sum(new_recovered)', 'sum(new_cases)')} AS recovery_rate
+FROM obs WHERE country IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2
+"""

@@ -419,3 +419,12 @@ def unmatched_country_spellings(spark: SparkSession, tables_dir: str) -> DataFra
     """Reported country spellings that match no geography row, with their row counts."""
     return conform.unmatched_spellings(conform.conform_countries(observations(spark, tables_dir),
                                                                  read_table(spark, tables_dir, "geography")))
+
+
+def conformed_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform.conformed_country_totals(observations(spark, tables_dir),
+                                            read_table(spark, tables_dir, "geography"))
+
+
+def country_rates_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.country_rates_by_month(observations(spark, tables_dir))
