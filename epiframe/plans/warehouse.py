@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from epiframe.functions import month_of_year, report_day, year_label
 from epiframe.functions.dates import DAYS_CTE, WHITE_SPACE
+from epiframe.operators.conform import bounded_broadcast
 from epiframe.schema import COUNTERS
 from epiframe.session import session_conf
 from epiframe.sources import landed
@@ -216,14 +217,23 @@ def replay_batches(spark: SparkSession, obs: DataFrame, path: str, loads: int =
     probs = [i / loads for i in range(1, loads)]
     bounds = sorted(set(dated.agg(F.percentile_approx("batch_id", probs, 10000)).first()[0] or [])) if probs else []
     edges = [None, *bounds, None]
-    for low, high in zip(edges[:-1], edges[1:]):
-        wave = dated
+    wave = F.lit(0)
+    for i, bound in enumerate(bounds):
+        wave = F.when(F.col("batch_id") > bound, i + 1).otherwise(wave)
+    # One pass finds, for every wave and month, the last batch touching it. The
+    # result has a row per wave and month, so it is materialised and broadcast
+    # after a row-count check.
+    lasts = (dated.groupBy(wave.alias("_wave"), "year", "month").agg(F.max("batch_id").alias("batch_id"))
+                  .checkpoint(eager=True))
+    lasts = bounded_broadcast(lasts)
+    for i, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
+        rows = dated
         if low is not None:
-            wave = wave.where(F.col("batch_id") > low)
+            rows = rows.where(F.col("batch_id") > low)
         if high is not None:
-            wave = wave.where(F.col("batch_id") <= high)
-        last = wave.groupBy("year", "month").agg(F.max("batch_id").alias("batch_id"))
-        overwrite_partition_path(wave.join(last, ["year", "month", "batch_id"], "left_semi"), path,
+            rows = rows.where(F.col("batch_id") <= high)
+        keep = lasts.where(F.col("_wave") == i).drop("_wave")
+        overwrite_partition_path(rows.join(keep, ["year", "month", "batch_id"], "left_semi"), path,
                                  extra=["batch_id"])
     table = read_partitioned(spark, path, extra=["batch_id"])
     return table.groupBy("year", "month").agg(F.max("batch_id").alias("last_batch_id"),
