@@ -126,11 +126,25 @@ def continent_totals(spark: SparkSession, source: str, checkpoint: str, output:
                   .foreachBatch(lambda df, bid: _write_batch(df, output, bid)), checkpoint, trigger_once)
 
 
+def latest_batch_folder(spark: SparkSession, output: str) -> str:
+    """The newest finished micro-batch folder under ``output``, found by listing folder names only."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(output)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{_BATCH}="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(int(name.split("=", 1)[1]))
+    if not done:
+        raise FileNotFoundError(f"no finished micro-batch under {output}")
+    return f"{output}/{_BATCH}={max(done)}"
+
+
 def read_latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
-    """The complete result written by the latest micro-batch."""
-    batches = spark.read.parquet(output)
-    last = batches.agg(F.max(_BATCH).alias(_BATCH))
-    return batches.join(last, _BATCH, "left_semi").drop(_BATCH)
+    """The complete result written by the latest micro-batch; older snapshots are not read."""
+    return spark.read.parquet(latest_batch_folder(spark, output))
 
 
 # --- world cases per day with a lateness cut-off ------------------------------------------
