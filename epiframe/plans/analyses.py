@@ -552,3 +552,26 @@ SELECT country, strftime(day, '%Y-%m') AS month, sum(new_cases)::BIGINT AS total
        {_duck_pct('sum(new_recovered)', 'sum(new_cases)')} AS recovery_rate
 FROM obs WHERE country IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2
 """
+
+
+def weekly_rates_by_continent(obs: DataFrame) -> DataFrame:
+    """Per continent and seven-day block from 1 January: cases, deaths and both percentages.
+
+    Rows without a real day are left out; continent text is grouped as
+    stored, null included.
+    """
+    day = report_day(obs)
+    weekly = grouped_sum(obs.where(day.isNotNull()), ["continent", week_label(day).alias("week")], FLOW_TOTALS)
+    return (weekly.withColumn("mortality_rate", pct("total_deaths", "total_cases"))
+                  .withColumn("recovery_rate", pct("total_recovered", "total_cases"))
+                  .orderBy(F.asc_nulls_last("continent"), "week"))
+
+
+WEEKLY_RATES_BY_CONTINENT_SQL = DAYS_CTE + f"""
+SELECT continent, strftime(day, '%Y') || '-W' || lpad(((dayofyear(day) - 1) // 7 + 1)::VARCHAR, 2, '0') AS week,
+       sum(new_cases)::BIGINT AS total_cases, sum(new_deaths)::BIGINT AS total_deaths,
+       sum(new_recovered)::BIGINT AS total_recovered,
+       {_duck_pct('sum(new_deaths)', 'sum(new_cases)')} AS mortality_rate,
+       {_duck_pct('sum(new_recovered)', 'sum(new_cases)')} AS recovery_rate
+FROM obs WHERE day IS NOT NULL GROUP BY 1, 2
+"""

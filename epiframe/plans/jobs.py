@@ -428,3 +428,7 @@ def conformed_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_rates_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.country_rates_by_month(observations(spark, tables_dir))
+
+
+def weekly_rates_by_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.weekly_rates_by_continent(observations(spark, tables_dir))

@@ -38,6 +38,7 @@ CASES = {
     "top_countries_per_continent": (jobs.top_countries_per_continent, A.TOP_COUNTRIES_PER_CONTINENT_SQL),
     "peak_day_by_country": (jobs.peak_day_by_country, A.PEAK_DAY_BY_COUNTRY_SQL),
     "country_rates_by_month": (jobs.country_rates_by_month, A.COUNTRY_RATES_BY_MONTH_SQL),
+    "weekly_rates_by_continent": (jobs.weekly_rates_by_continent, A.WEEKLY_RATES_BY_CONTINENT_SQL),
 }
 
 ORDERED = {"country_totals", "top_countries_by_cases", "top_countries_by_deaths", "mortality_by_country",
