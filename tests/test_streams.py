@@ -92,3 +92,11 @@ def test_ingest_landed_files_exactly_once(spark, tables):
     assert_same_rows(got, duck(tables).execute(landed.PARSE_LANDED_CSV_SQL).fetchall())
     rejected = spark.read.parquet(f"{root}/q").count()
     assert rejected == duck(tables).execute(landed.QUARANTINE_LANDED_LINES_SQL).fetchall().__len__()
+
+
+def test_unfinished_batch_folder_is_not_read(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="snapshots-"), "out")
+    spark.createDataFrame([("done",)], "v string").write.parquet(f"{out}/micro_batch=0")
+    spark.createDataFrame([("partial",)], "v string").write.parquet(f"{out}/micro_batch=1")
+    os.remove(f"{out}/micro_batch=1/_SUCCESS")
+    assert [r.v for r in streams.read_latest_snapshot(spark, out).collect()] == ["done"]
