@@ -26,7 +26,7 @@ BLOCK_FIELDS = ("part int, block_start bigint, n_tokens bigint, first_doc bigint
                 "doc_ids array<bigint>, doc_tokens array<int>, doc_symbols array<int>, rules binary, symbols binary")
 
 
-def compress(ids: np.ndarray, rounds: int = 6, rules_per_round: int = 2048,
+def compress(ids: np.ndarray, rounds: int = 3, rules_per_round: int = 4096,
              least: int = 8) -> tuple[np.ndarray, np.ndarray, int]:
     """Symbols, rules (left, right) and the first rule's number.
 
@@ -71,20 +71,26 @@ def compress(ids: np.ndarray, rounds: int = 6, rules_per_round: int = 2048,
     return seq, np.array(rules, np.int64).reshape(-1, 2), first
 
 
+def symbol_lengths(rules: np.ndarray, first: int) -> np.ndarray:
+    """How many ids each symbol stands for."""
+    lengths = [1] * first
+    for a, b in rules.tolist():
+        lengths.append(lengths[a] + lengths[b])
+    return np.array(lengths, np.int64)
+
+
 def expansions(rules: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every symbol: its length, and where its ids start in one flat array."""
-    texts = [np.array([i], np.uint32) for i in range(first)] if len(rules) == 0 else None
-    if texts is None:
-        grown: dict[int, np.ndarray] = {}
-        part = lambda s: grown[s] if s >= first else np.array([s], np.uint32)
-        for k, (a, b) in enumerate(rules.tolist()):
-            grown[first + k] = np.concatenate([part(a), part(b)])
-        texts = list(grown.values())
-        lengths = np.concatenate([np.ones(first, np.int64), [len(t) for t in texts]])
-        flat = np.concatenate([np.arange(first, dtype=np.uint32), *texts])
-    else:
-        lengths, flat = np.ones(first, np.int64), np.arange(first, dtype=np.uint32)
-    return lengths, np.cumsum(lengths) - lengths, flat
+    lengths = symbol_lengths(rules, first)
+    starts = np.cumsum(lengths) - lengths
+    flat = np.empty(lengths.sum(), np.uint32)
+    flat[:first] = np.arange(first)
+    at, size = starts.tolist(), lengths.tolist()
+    for k, (a, b) in enumerate(rules.tolist(), first):
+        middle = at[k] + size[a]
+        flat[at[k]:middle] = flat[at[a]:at[a] + size[a]]
+        flat[middle:middle + size[b]] = flat[at[b]:at[b] + size[b]]
+    return lengths, starts, flat
 
 
 def expand(symbols: np.ndarray, lengths: np.ndarray, starts: np.ndarray, flat: np.ndarray) -> np.ndarray:
@@ -97,7 +103,7 @@ def _block(part: int, start: int, doc_ids: list, docs: list[np.ndarray]) -> tupl
     ids = np.concatenate(docs)
     sizes = np.array([len(d) for d in docs])
     symbols, rules, first = compress(ids)
-    lengths = expansions(rules, first)[0]
+    lengths = symbol_lengths(rules, first)
     ends = np.searchsorted(np.cumsum(lengths[symbols]), np.cumsum(sizes)) + 1
     known = [d for d in doc_ids if d is not None]
     width = "<u2" if first + len(rules) <= 65536 else "<u4"
@@ -107,13 +113,13 @@ def _block(part: int, start: int, doc_ids: list, docs: list[np.ndarray]) -> tupl
             symbols.astype(width).tobytes())
 
 
-def write_store(docs: DataFrame, path: str, tokenizer: str, keeps_spaces: bool = False) -> None:
+def write_store(docs: DataFrame, path: str, tokenizer: str) -> None:
     """Tokenize doc_id and text, append the end id to each document and write the blocks to a new folder."""
     def encode(batches):
         import pyarrow as pa
         from pyspark import TaskContext
 
-        encoder, part = TextEncoder(tokenizer, keeps_spaces), TaskContext.get().partitionId()
+        encoder, part = TextEncoder(tokenizer), TaskContext.get().partitionId()
         doc_ids, texts, start, held = [], [], 0, 0
         schema = pa.schema([("part", pa.int32()), ("block_start", pa.int64()), ("n_tokens", pa.int64()),
                             ("first_doc", pa.int64()), ("last_doc", pa.int64()), ("doc_ids", pa.list_(pa.int64())),

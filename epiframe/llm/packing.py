@@ -33,13 +33,13 @@ SEQUENCE_TOKENS = 2048
 MAX_QUEUES = 1024
 
 
-def store_tokens(docs: DataFrame, tokenizer: str, keeps_spaces: bool = True) -> DataFrame:
+def store_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Write each document's ids with its place in its source's part of this input split."""
     def encode(batches):
         import pyarrow as pa
         from pyspark import TaskContext
 
-        encoder, ends = TextEncoder(tokenizer, keeps_spaces), {}
+        encoder, ends = TextEncoder(tokenizer), {}
         part = TaskContext.get().partitionId()
         for batch in text_slices(batches, "text"):
             sources, ids, starts = batch.column("source").to_pylist(), [], []
@@ -108,7 +108,7 @@ class Allotment:
 
 
 def pack(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS,
-         sequences_per_window: int = 16, keeps_spaces: bool = True) -> DataFrame:
+         sequences_per_window: int = 16) -> DataFrame:
     """Pieces of documents with their places in the sequences.
 
     Takes columns doc_id, source and text; returns doc_id, start and length of
@@ -116,7 +116,7 @@ def pack(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS
     and ``ids`` (little-endian unsigned 32-bit integers). Only the very last
     sequence can be shorter than ``sequence_tokens``.
     """
-    tokens = store_tokens(docs, tokenizer, keeps_spaces)
+    tokens = store_tokens(docs, tokenizer)
     parts = tokens.groupBy("source", "part").agg(F.sum("doc_tokens").alias("n"))
     largest = (parts.groupBy("source").agg(F.sum("n").alias("n"))
                .orderBy(F.desc("n"), F.col("source")).limit(MAX_QUEUES).collect())

@@ -1,17 +1,28 @@
-"""Token ids of whole texts, through the ``tokenizers`` library with a bounded word memory."""
+"""Token ids of whole texts, from vocabulary files of the ``tokenizers`` library.
+
+The vocabularies are byte-pair encodings, which ``tiktoken`` applies several
+times faster than ``tokenizers`` does and with the same ids. A vocabulary that
+marks the ends of words gets the mark as a zero byte after each word. Texts
+that such a mark or a language's own case rules could confuse go through
+``tokenizers`` itself.
+"""
 
 from __future__ import annotations
 
-import itertools
+import json
 import os
 import re
+import unicodedata
 
 import numpy as np
 
-WORD = re.compile(r"[^ \t-\r]+")
-SPACED_WORD = re.compile(r" ?[^ \n]+|\n| ")
-DOUBLE_SPACE = re.compile(r"\s\s")
 END_ID = 1
+MARK = "\0"
+#: How the vocabularies split a text before they merge bytes.
+SPACED_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
+ASCII_WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+"
+UNUSUAL = re.compile("[\0Σİ]|<\\|")
 
 
 def tokenizer_file(name: str) -> str:
@@ -19,80 +30,62 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class TextEncoder:
-    """Encodes texts word by word, remembering the ids of up to ``remember`` words.
+def _byte_names() -> dict[str, int]:
+    """The printable character that stands for each byte in a vocabulary file."""
+    plain = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
-    Both kinds of vocabulary split texts at white space before they merge
-    anything, so a word's ids don't depend on its neighbours. With
-    ``keeps_spaces`` a single space belongs to the word after it, and texts
-    with runs of white space are encoded in one piece. Words that arrive once
-    the memory is full are encoded each time; the frequent ones come early.
-    """
 
-    def __init__(self, path: str, keeps_spaces: bool, remember: int = 400_000):
+class TextEncoder:
+    """Encodes whole texts without adding special tokens; their names in a text are ordinary text."""
+
+    def __init__(self, path: str):
+        import regex
+        import tiktoken
         from tokenizers import Tokenizer
 
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
         self.tokenizer = Tokenizer.from_file(path)
-        self.keeps_spaces = keeps_spaces
-        self.remember = remember
-        self.known: dict[str, bytes] = {}
+        self.tokenizer.encode_special_tokens = True
+        suffix, names = spec["model"].get("end_of_word_suffix") or "", _byte_names()
+        special = {t["content"] for t in spec["added_tokens"]}
+        ranks = {}
+        for token, i in spec["model"]["vocab"].items():
+            if token not in special:
+                ends = bool(suffix) and token.endswith(suffix)
+                own = token[:-len(suffix)] if ends else token
+                ranks[bytes(names[c] for c in own) + MARK.encode() * ends] = i
+        self.marks_words = bool(suffix)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 65536 else "<u4")
-        self.folds_case = self._encode(["QZ"]) == self._encode(["qz"])
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of new words; closing stops and commas are split off, as the vocabularies do after a letter."""
-        parts = {}
-        for w in words:
-            stem = w.rstrip(".,")
-            parts[w] = (stem, w[len(stem):]) if stem and stem[-1].isalpha() else (w, "")
-        stems = list({p for pair in parts.values() for p in pair if p})
-        ids = dict(zip(stems, self._encode(stems)), **{"": b""})
-        return {w: ids[a] + ids[b] for w, (a, b) in parts.items()}
+        self.pieces, self.ascii_pieces = regex.compile(WORD_PIECES), re.compile(ASCII_WORD_PIECES)
+        self.merger = tiktoken.Encoding("file", pat_str=r"[^\x00]+\x00" if suffix else SPACED_PIECES,
+                                        mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """One id array per text; null counts as empty."""
-        split, whole = [], {}
-        for i, text in enumerate(texts):
-            text = text or ""
-            if self.folds_case:
-                text = text.encode().lower().decode()
-            if self.keeps_spaces and DOUBLE_SPACE.search(text):
-                whole[i] = text
-                split.append([])
-            else:
-                split.append((SPACED_WORD if self.keeps_spaces else WORD).findall(text))
-        known = self.known
-        new = self._learn(set(itertools.chain.from_iterable(split)) - known.keys())
-        if len(known) + len(new) <= self.remember:
-            known.update(new)
-            table = known
+        return [np.array(self._ids(t) if t else [], self.dtype) for t in texts]
+
+    def _ids(self, text: str) -> list[int]:
+        if not self.marks_words:
+            return self.merger.encode_ordinary(text)
+        if UNUSUAL.search(text):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        if text.isascii():
+            words = self.ascii_pieces.findall(text.lower())
         else:
-            table = _Both(known, new)
-        out = [np.frombuffer(b"".join(map(table.__getitem__, words)), self.dtype) for words in split]
-        for i, ids in zip(whole, self._encode(list(whole.values()))):
-            out[i] = np.frombuffer(ids, self.dtype)
-        return out
-
-
-class _Both(dict):
-    """New words over a remembered table, without copying it."""
-
-    def __init__(self, known: dict, new: dict):
-        super().__init__(new)
-        self.known = known
-
-    def __missing__(self, word):
-        return self.known[word]
+            words = self.pieces.findall(unicodedata.normalize("NFC", text).lower())
+        words.append("")
+        return self.merger.encode_ordinary(MARK.join(words))
 
 
 def text_slices(batches, column: str, max_bytes: int = 2_000_000):
     """Arrow batches cut so that each holds few bytes of text, however long single texts are."""
+    import pyarrow.compute as pc
+
     for batch in batches:
-        sizes = np.array([len(x) if x else 0 for x in batch.column(column).to_pylist()], np.int64)
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         group = (np.cumsum(sizes) - sizes) // max_bytes
         cuts = np.flatnonzero(np.diff(group, prepend=-1)).tolist() + [batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
