@@ -30,7 +30,7 @@ from epiframe.llm.token_ids import text_slices
 from epiframe.llm.word_hashes import mix, split_words
 from epiframe.session import run_dir
 
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 6_000_000
 #: Bytes of text for each range of hashes, so that one range's counts fit a task.
 RANGE_BYTES = 50_000_000
 END = np.uint64(1)
@@ -57,47 +57,66 @@ def _steps(tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(3) + mix(tokens))
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as their gaps, byte by byte, so that the gaps' empty high bytes compress away."""
+    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    gaps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.cumsum(gaps, dtype=np.uint64)
+
+
 def _store(docs: DataFrame, path: str) -> None:
+    """Write the texts as blocks, each compressed as a whole."""
     def gather(batches):
         import pyarrow as pa
+        import zstandard
         from pyspark import TaskContext
 
         part, number, ids, texts, held = TaskContext.get().partitionId(), 0, [], [], 0
+        packer = zstandard.ZstdCompressor(level=3)
 
         def row():
             return pa.RecordBatch.from_arrays(
                 [pa.array([(part << 32) + number]), pa.array([ids], pa.list_(pa.int64())),
-                 pa.array([texts], pa.list_(pa.string())), pa.array([held], pa.int64())],
-                names=["block", "doc_ids", "texts", "n_bytes"])
+                 pa.array([[len(t) for t in texts]], pa.list_(pa.int64())), pa.array([packer.compress(b"".join(texts))]),
+                 pa.array([held], pa.int64())], names=["block", "doc_ids", "sizes", "body", "n_bytes"])
 
         for batch in text_slices(batches, "text"):
-            ids += batch.column("doc_id").to_pylist()
-            texts += batch.column("text").to_pylist()
-            held += batch.column("text").nbytes
-            if held >= BLOCK_BYTES:
-                yield row()
-                number, ids, texts, held = number + 1, [], [], 0
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                ids.append(doc_id)
+                texts.append((text or "").encode())
+                held += len(texts[-1])
+                if held >= BLOCK_BYTES:
+                    yield row()
+                    number, ids, texts, held = number + 1, [], [], 0
         if ids:
             yield row()
 
     (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-     .mapInArrow(gather, "block bigint, doc_ids array<bigint>, texts array<string>, n_bytes bigint")
-     .write.option("compression", "zstd").parquet(path))
+     .mapInArrow(gather, "block bigint, doc_ids array<bigint>, sizes array<bigint>, body binary, n_bytes bigint")
+     .write.parquet(path))
 
 
 def _blocks(batches):
     """Block number, document ids, token hashes and text starts of each stored block."""
+    import pyarrow as pa
+    import zstandard
+
     for batch in batches:
         for b in range(batch.num_rows):
-            tokens, first = _tokens(batch.column("texts")[b].values)
-            yield batch, b, batch.column("doc_ids")[b].as_py(), tokens, first
+            body = zstandard.ZstdDecompressor().decompress(batch.column("body")[b].as_py())
+            ends = np.cumsum([0, *batch.column("sizes")[b].as_py()]).astype(np.int64)
+            texts = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(body)])
+            yield batch, b, batch.column("doc_ids")[b].as_py(), *_tokens(texts)
 
 
 def _answer(table):
     """Add up the counts that blocks report for one range, and give each block the totals in its order."""
     import pyarrow as pa
 
-    keys = [np.frombuffer(k, "<u8") for k in table.column("keys").to_pylist()]
+    keys = [_unpack_keys(k) for k in table.column("keys").to_pylist()]
     counts = np.concatenate([np.frombuffer(c, "<u4") for c in table.column("counts").to_pylist()])
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(place, counts, len(distinct)).astype("<i8")
@@ -139,11 +158,11 @@ def score_texts(docs: DataFrame, strength: float = 200.0) -> DataFrame:
                 ends = [*cuts[1:], len(keys)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([batch.column("block")[b].as_py()] * len(cuts), pa.int64()), pa.array(span[cuts]),
-                     pa.array([words] * len(cuts)), pa.array([keys[i:j].tobytes() for i, j in zip(cuts, ends)]),
+                     pa.array([words] * len(cuts)), pa.array([_pack_keys(keys[i:j]) for i, j in zip(cuts, ends)]),
                      pa.array([counts[i:j].tobytes() for i, j in zip(cuts, ends)])],
                     names=["block", "span", "words", "keys", "counts"])
 
-    asked = blocks.select("block", "doc_ids", "texts").mapInArrow(
+    asked = blocks.select("block", "doc_ids", "sizes", "body").mapInArrow(
         ask, "block bigint, span bigint, words boolean, keys binary, counts binary")
     (asked.groupBy("span", "words").applyInArrow(
         _answer, "block bigint, span bigint, words boolean, totals binary, n_known bigint, n_seen bigint")
@@ -177,6 +196,6 @@ def score_texts(docs: DataFrame, strength: float = 200.0) -> DataFrame:
                 names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     runs = counts.groupBy("block").agg(F.collect_list(F.struct("span", "words", "totals")).alias("runs"))
-    return blocks.select("block", "doc_ids", "texts").join(runs, "block").select("doc_ids", "texts", "runs").mapInArrow(
+    return blocks.select("block", "doc_ids", "sizes", "body").join(runs, "block").select("doc_ids", "sizes", "body", "runs").mapInArrow(
         read, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
               "base_score double, score double")

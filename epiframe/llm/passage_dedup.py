@@ -106,13 +106,36 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
      .write.parquet(f"{path}/groups"))
     suspects = spark.read.parquet(f"{path}/groups").select(
         F.coalesce("_id", F.lit(0)).alias("of_id"), "lows", "common")
-    joined = texts.join(suspects, F.col("_id") == F.col("of_id"), "left")
 
-    def cut(batches):
+    def squeeze(batches):
         import pyarrow as pa
+        import zstandard
 
+        packer = zstandard.ZstdCompressor(level=3)
         for batch in text_slices(batches, "text"):
-            words, out = split_words(batch.column("text")), []
+            packed = [packer.compress((t or "").encode()) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, ("_id", "_hash", "doc_id")), pa.array(packed, pa.binary())],
+                                             names=["_id", "_hash", "doc_id", "body"])
+
+    # both uses below read the same columns, so the texts are shuffled once
+    columns = ["_id", "_hash", "doc_id", "body", "lows", "common"]
+    joined = (texts.select("_id", "_hash", "doc_id", "text")
+              .mapInArrow(squeeze, "_id bigint, _hash bigint, doc_id bigint, body binary")
+              .withColumn("_id", F.coalesce("_id", F.lit(0)))
+              .join(suspects, F.col("_id") == F.col("of_id"), "left").select(columns))
+
+    def unpacked(batch):
+        import pyarrow as pa
+        import zstandard
+
+        opener = zstandard.ZstdDecompressor()
+        return pa.array([opener.decompress(b) for b in batch.column("body").to_pylist()], pa.large_binary())
+
+    def cut(batches):
+        import pyarrow as pa
+
+        for batch in text_slices(batches, "body", 700_000):
+            words, out = split_words(unpacked(batch)), []
             data = words.data.tobytes()
             for d, (own, key, lows, common) in enumerate(zip(*[batch.column(c).to_pylist() for c in (
                     "_id", "_hash", "lows", "common")])):
@@ -121,19 +144,20 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 at = words.first[d]
                 low, start, n = stretches(words.hashes[words.of(d)], window)
                 often = np.isin(low, common)
+                alone = grams(words.hashes[words.of(d)], window).view(np.int64) if often.any() else None
                 for k in np.flatnonzero(np.isin(low, lows)).tolist():
                     s, size = int(start[k]), int(n[k])
                     step = 1 if often[k] else size
                     for i in range(s, s + size, step):
                         a, b = at + i, at + i + step + window - 2
-                        shard = int(grams(words.hashes[a:b + 1], window)[0].view(np.int64)) if often[k] else int(low[k])
+                        shard = int(alone[i] if often[k] else low[k])
                         out.append((shard, data[words.start[a]:words.end[b]], own, key, i))
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()])],
                     names=["shard", "words", "_id", "_hash", "at"])
 
-    pieces = joined.filter("lows IS NOT NULL").select("_id", "_hash", "text", "lows", "common").mapInArrow(
+    pieces = joined.mapInArrow(
         cut, "shard bigint, words string, _id bigint, _hash bigint, at bigint")
     distinct = pieces.groupBy("shard", "words").agg(F.min(F.struct("_id", "_hash", "at")).alias("p"))
 
@@ -158,21 +182,26 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     firsts = (distinct.select("shard", "words", "p.*").repartition("shard").select("words", "_id", "_hash", "at")
               .mapInArrow(search, "_id bigint, _hash bigint, start int")
-              .groupBy(F.col("_id").alias("i"), F.col("_hash").alias("h")).agg(F.collect_list("start").alias("firsts")))
+              .groupBy(F.coalesce("_id", F.lit(0)).alias("i"))
+              .agg(F.collect_list(F.struct("_hash", "start")).alias("firsts")))
 
     def clean(batches):
         import pyarrow as pa
 
-        for batch in text_slices(batches, "text"):
-            words, out = split_words(batch.column("text")), []
-            for d, (doc_id, text, lows, own) in enumerate(zip(*[batch.column(c).to_pylist() for c in (
-                    "doc_id", "text", "lows", "firsts")])):
-                each = (text or "").encode().split()
+        for batch in text_slices(batches, "body", 700_000):
+            texts = unpacked(batch)
+            words, out = split_words(texts), []
+            for d, (doc_id, key, text, lows) in enumerate(zip(
+                    batch.column("doc_id").to_pylist(), batch.column("_hash").to_pylist(), texts.to_pylist(),
+                    batch.column("lows").to_pylist())):
+                each = text.split()
                 covered = np.zeros(len(each) + 1, np.int64)
                 if lows:
                     low, start, n = stretches(words.hashes[words.of(d)], window)
                     later = np.repeat(np.isin(low, lows), n)
-                    later[own or []] = False
+                    firsts = batch.column("firsts")[d].values
+                    if firsts is not None:
+                        later[firsts.field("start").to_numpy()[firsts.field("_hash").to_numpy() == key]] = False
                     begins = np.flatnonzero(later)
                     covered[begins] += 1
                     np.subtract.at(covered, begins + window, 1)
@@ -182,6 +211,6 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.int64(), pa.int64(), pa.string()])],
                 names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return (joined.join(firsts, (F.col("_id") == F.col("i")) & (F.col("_hash") == F.col("h")), "left")
-            .select("doc_id", "text", "lows", "firsts")
+    return (joined.join(firsts, F.col("_id") == F.col("i"), "left")
+            .select("doc_id", "_hash", "body", "lows", "firsts")
             .mapInArrow(clean, "doc_id bigint, n_words bigint, n_removed bigint, kept string"))

@@ -69,6 +69,6 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of the ``n`` hashes from every place on; shorter by n - 1 than the input."""
     size = max(len(hashes) - n + 1, 0)
     out = np.zeros(size, np.uint64)
-    for k in range(n):
-        out = mix(out + hashes[k:k + size] + np.uint64(k + 1))
-    return out
+    for k, factor in enumerate(_BYTE[:n]):
+        out += hashes[k:k + size] * factor
+    return mix(out)
