@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiframe.functions import report_day
-from epiframe.operators.conform import bounded_broadcast
 from epiframe.operators.timeseries import RUNNING_TOTALS, running_sums
 from epiframe.schema import FLOWS
 
@@ -82,7 +81,7 @@ def generate_flows(spark: SparkSession, geography: DataFrame, n: int = 100_000,
     drawn = ids.select(
         F.floor(uniform(s, F.col("id"), F.lit("country")) * k).cast("long").alias("_idx"),
         F.floor(uniform(s, F.col("id"), F.lit("day")) * CALENDAR_DAYS).cast("int").alias("t"))
-    rows = drawn.join(bounded_broadcast(geo), "_idx")
+    rows = drawn.join(geo, "_idx")
     t = F.col("t").cast("double")
     key = [s, F.col("country"), F.col("t")]
     curve = wave_curve(t)

@@ -7,6 +7,8 @@ the row count, go to the pandas functions below, one group per task.
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -153,8 +155,9 @@ def damped_holt(values: np.ndarray, horizon: int, alpha: float = 0.5, beta: floa
 def forecast_country_cases(obs: DataFrame, horizon: int = 14) -> DataFrame:
     """Forecast each country's daily cases for the ``horizon`` days after its last reported day.
 
-    Each country's history is its summed cases per calendar day, missing
-    days counted as zero between its first and last report.
+    A report covers the days since the one before, so a country that reports
+    once a week gets a seventh of each report per day. Reports set apart by a
+    gap of over a year, as mistyped dates are, don't count.
     """
     day = report_day(obs)
     daily = (obs.where(F.col("country").isNotNull() & day.isNotNull())
@@ -163,13 +166,13 @@ def forecast_country_cases(obs: DataFrame, horizon: int = 14) -> DataFrame:
 
     def per_country(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
-        dates = pd.to_datetime(pdf["date"])
-        series = pd.Series(pdf["cases"].to_numpy(), index=dates)
-        series = series.reindex(pd.date_range(dates.min(), dates.max(), freq="D"), fill_value=0.0)
-        values = series.to_numpy(float)
-        fc = damped_holt(values, horizon)
-        last = series.index.max()
-        future = [(last + pd.Timedelta(days=h)).date() for h in range(1, horizon + 1)]
+        days = np.array([d.toordinal() for d in pdf["date"]])
+        run = np.cumsum(np.diff(days, prepend=days[0]) > 366)
+        longest = run == np.bincount(run).argmax()
+        days, cases = days[longest], pdf["cases"].to_numpy(float)[longest]
+        covered = np.diff(days, prepend=days[0] - 1)
+        fc = damped_holt(np.repeat(cases / covered, covered), horizon)
+        future = [date.fromordinal(min(int(days[-1]) + h, date.max.toordinal())) for h in range(1, horizon + 1)]
         return pd.DataFrame({"country": pdf["country"].iloc[0], "date": future,
                              "horizon": np.arange(1, horizon + 1, dtype="int32"), "forecast_cases": fc})
 

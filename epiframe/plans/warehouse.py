@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.functions import month_of_year, report_day, year_label
-from epiframe.functions.dates import DAYS_CTE, WHITE_SPACE
-from epiframe.operators.conform import bounded_broadcast
+from epiframe.functions.dates import DAYS_CTE, ISO_DAY, WHITE_SPACE
 from epiframe.schema import COUNTERS
 from epiframe.session import session_conf
 from epiframe.sources import landed
@@ -50,9 +49,10 @@ GROUP BY date_format({day}, 'yyyy-MM')
 """
 
 # The reported day in Spark SQL, for views over tables with text dates: the
-# same white-space set as ``parse_day``, written as SQL unicode escapes.
+# same white-space set and pattern as ``parse_day``, written as SQL unicode escapes.
 _SQL_WHITE_SPACE = "".join(f"\\u{ord(c):04x}" for c in WHITE_SPACE)
-TEXT_DAY_SQL = f"try_to_date(btrim(date, '{_SQL_WHITE_SPACE}'), 'yyyy-MM-dd')"
+_TRIMMED_SQL = f"btrim(date, '{_SQL_WHITE_SPACE}')"
+TEXT_DAY_SQL = f"CASE WHEN {_TRIMMED_SQL} RLIKE '{ISO_DAY}' THEN try_cast({_TRIMMED_SQL} AS date) END"
 
 
 def ensure_database(spark: SparkSession, name: str, location: str) -> str:
@@ -225,7 +225,6 @@ def replay_batches(spark: SparkSession, obs: DataFrame, path: str, loads: int =
     # after a row-count check.
     lasts = (dated.groupBy(wave.alias("_wave"), "year", "month").agg(F.max("batch_id").alias("batch_id"))
                   .checkpoint(eager=True))
-    lasts = bounded_broadcast(lasts)
     for i, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
         rows = dated
         if low is not None:

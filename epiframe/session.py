@@ -60,16 +60,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def spread(df):
-    """Give per-row work one partition per core when the input arrives in fewer splits.
-
-    Large inputs come in many splits and are returned unchanged; a small
-    input stored as one block would otherwise be processed by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 class session_conf:
     """Set SQL settings for a block and restore what was there before."""
 

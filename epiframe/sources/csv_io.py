@@ -31,14 +31,17 @@ CSV_WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""'}
 # On reading, an unquoted empty field is null and a quoted one is empty text;
 # the null marker is set to a character that never occurs so that the
 # quoted empty field is not turned into null as well.
-CSV_READ_OPTIONS = {**_COMMON, "nullValue": "\u0000", "mode": "FAILFAST"}
+CSV_READ_OPTIONS = {**_COMMON, "nullValue": "\u0000", "mode": "FAILFAST", "multiLine": "true"}
+
+# Text may hold line breaks, so a part file can't be split on reading; this keeps parts small.
+ROWS_PER_FILE = 500_000
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV part files, each starting with one header line."""
     if mode not in ("overwrite", "append", "errorifexists", "ignore"):
         raise ValueError(f"unknown write mode: {mode}")
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

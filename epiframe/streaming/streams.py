@@ -35,6 +35,14 @@ def _start(stream, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _check_fresh(spark: SparkSession, checkpoint: str, *folders: str) -> None:
+    """Refuse a new checkpoint over folders that hold batches: their numbers would start again and be skipped."""
+    if not path_exists(spark, f"{checkpoint}/metadata"):
+        for folder in folders:
+            if path_exists(spark, f"{folder}/{_BATCH}=0"):
+                raise ValueError(f"{folder} holds batches of another checkpoint than {checkpoint}")
+
+
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch to its own folder; a finished folder is never written twice."""
     target = f"{folder}/{_BATCH}={batch_id}"
@@ -45,12 +53,14 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 # Files taken per micro-batch: large enough that a batch keeps a cluster busy.
 FILES_PER_BATCH = 200
+# No file is ever too old to be read: late deliveries keep their own time stamps.
+MAX_FILE_AGE = "36500d"
 
 
 def observation_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Observations arriving as Parquet files in ``source``, up to ``files_per_batch`` per micro-batch."""
     return (spark.readStream.schema(OBSERVATIONS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+            .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE).parquet(source))
 
 
 # --- landed files into the observations table ------------------------------------------
@@ -65,7 +75,9 @@ def ingest_landed_files(spark: SparkSession, source: str, checkpoint: str, table
     """
     root = landed.qualified_path(spark, source)
     text = (spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", files_per_batch).format("text").load(source))
+            .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE)
+            .format("text").load(source))
+    _check_fresh(spark, checkpoint, table, quarantine)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         classified = landed.classify(landed.number_lines(batch, root))
@@ -122,6 +134,7 @@ def continent_totals(spark: SparkSession, source: str, checkpoint: str, output:
     totals = (observation_stream(spark, source, files_per_batch).groupBy("continent")
               .agg(F.sum("new_cases").alias("total_cases"), F.sum("new_deaths").alias("total_deaths"),
                    F.sum("new_recovered").alias("total_recovered")))
+    _check_fresh(spark, checkpoint, output)
     return _start(totals.writeStream.outputMode("complete")
                   .foreachBatch(lambda df, bid: _write_batch(df, output, bid)), checkpoint, trigger_once)
 
@@ -165,6 +178,7 @@ def daily_world_cases(spark: SparkSession, source: str, checkpoint: str, output:
     per_day = (stream.where(day.isNotNull())
                .groupBy(day.alias("date"), late.alias("late"))
                .agg(F.sum("new_cases").alias("daily_cases"), F.count(F.lit(1)).alias("n_rows")))
+    _check_fresh(spark, checkpoint, output)
     return _start(per_day.writeStream.outputMode("complete")
                   .foreachBatch(lambda df, bid: _write_batch(df, output, bid)), checkpoint, trigger_once)
 
@@ -195,6 +209,7 @@ def country_daily_cases(spark: SparkSession, source: str, checkpoint: str, outpu
     daily = (stream.where(F.col("country").isNotNull() & day.isNotNull())
              .groupBy("country", day.alias("date"))
              .agg(F.sum("new_cases").alias("daily_cases")))
+    _check_fresh(spark, checkpoint, output)
     return _start(daily.writeStream.outputMode("update")
                   .foreachBatch(lambda df, bid: _write_batch(df, output, bid)), checkpoint, trigger_once)
 

@@ -45,14 +45,3 @@ def test_running_totals_never_window_a_whole_country(obs):
     for line in plan.splitlines():
         if "Window [" in line and "row_number()" in line:
             assert "_part" in line
-
-
-def test_broadcast_only_below_the_row_bound(spark):
-    from epiframe.operators.conform import bounded_broadcast
-
-    small = spark.range(5)
-    assert bounded_broadcast(small, max_rows=1) is small
-    hinted = bounded_broadcast(small, max_rows=10)
-    assert hinted is not small
-    joined = spark.range(1000).join(hinted, "id")
-    assert "BroadcastHashJoin" in plan_of(joined)
