@@ -33,7 +33,10 @@ from epiframe.session import run_dir
 
 BANDS, BAND_ROWS = 32, 4
 BATCH = 32
-SEEDS = np.random.default_rng(5).integers(1, 2 ** 63, BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)
+#: Signature values; the bands use the first of them, comparisons all.
+SEEDS = np.random.default_rng(5).integers(1, 2 ** 63, 256, dtype=np.uint64) | np.uint64(1)
+#: Texts of one bucket that a task compares with each other at a time.
+GROUP_TEXTS = 4000
 
 
 def shingle_set(hashes: np.ndarray, words: int) -> np.ndarray:
@@ -110,6 +113,55 @@ def _likely(pairs: DataFrame, signed: DataFrame, threshold: float, miss: float)
         compare, f"a {kind}, b {kind}")
 
 
+def _likely_across(open_: DataFrame, signed: DataFrame, threshold: float, miss: float) -> DataFrame:
+    """Likely pairs (a, b) of different labels in the same bucket, each found in its first common bucket only.
+
+    Takes columns bucket, band, n (the bucket's texts), b and label. A large
+    bucket is cut into parts, and each two parts meet in a task of their own.
+    """
+    least = least_matches(threshold, miss)
+    parts = F.ceil(F.col("n") / GROUP_TEXTS).cast("int")
+    part = F.pmod(F.xxhash64("b"), parts).cast("int")
+    rows = (open_.join(signed.select(F.col("doc").alias("b"), "signature"), "b")
+            .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .select("bucket", "band", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"),
+                    "part", "b", F.xxhash64("label").alias("label"), "signature"))
+
+    def meet(table):
+        import pyarrow as pa
+
+        table = table.combine_chunks()
+        n, band = table.num_rows, table.column("band")[0].as_py()
+        apart = table.column("x")[0].as_py() != table.column("y")[0].as_py()
+        values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(n, -1)
+        label, own = table.column("label").to_numpy(), table.column("part").to_numpy()
+        left, right = [], []
+        for at in range(0, n, 64):
+            rows = slice(at, at + 64)
+            fits = (label[rows, None] != label) & (np.arange(n)[rows, None] < np.arange(n))
+            if apart:
+                fits &= own[rows, None] != own
+            i, j = np.nonzero(fits)
+            i, matches = i + at, np.zeros(len(i), np.int64)
+            for k, enough in enumerate(least):
+                batch = values[:, k * BATCH:(k + 1) * BATCH]
+                matches += (batch[i] == batch[j]).sum(axis=1)
+                alive = matches >= enough
+                i, j, matches = i[alive], j[alive], matches[alive]
+            if band and len(i):
+                before = (values[i, :band * BAND_ROWS] == values[j, :band * BAND_ROWS]).reshape(len(i), band, BAND_ROWS)
+                new = ~before.all(axis=2).any(axis=1)
+                i, j = i[new], j[new]
+            left.append(i)
+            right.append(j)
+        b = table.column("b")
+        return pa.table({"x": b.take(pa.array(np.concatenate(left))), "y": b.take(pa.array(np.concatenate(right)))})
+
+    kind = "struct<_id:bigint,_hash:bigint>"
+    return (rows.groupBy("bucket", "x", "y").applyInArrow(meet, f"x {kind}, y {kind}")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets overlap in at least ``percent`` of their union."""
     def check(batches):
@@ -132,7 +184,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
     texts = keyed(docs, "text").select(F.struct("_id", "_hash").alias("doc"), F.col("text").cast("string").alias("text"))
     kind = "struct<_id:bigint,_hash:bigint>"
     # a repeated row has its key several times
-    one = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "doc", "left_semi")
+    one = texts.join(pairs.select(F.col("a").alias("doc")).distinct().unionByName(
+        pairs.select(F.col("b").alias("doc")).distinct()), "doc", "left_semi")
     one = one.dropDuplicates(["doc"])
     return (pairs.join(one.select(F.col("doc").alias("b"), F.col("text").alias("tb")), "b")
             .join(one.select(F.col("doc").alias("a"), F.col("text").alias("ta")), "a")
@@ -150,30 +203,27 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
 
     signed = kept(_signatures(docs, shingle_words), "signed")
     copies = signed.filter("n_shingles > 0").groupBy("copy").agg(F.min("doc").alias("doc"))
-    own = signed.dropDuplicates(["doc"]).select("doc", "signature").join(copies.select("doc"), "doc", "left_semi")
+    own = kept(signed.select("doc", "signature").join(copies.select("doc"), "doc", "left_semi").dropDuplicates(["doc"]),
+               "distinct")
     values = BAND_ROWS * 4
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substring(F.col("signature"), i * values + 1, F.lit(values))))
-    members = own.select("doc", F.explode(bands).alias("bucket"))
+    members = own.select("doc", F.posexplode(bands).alias("band", "bucket"))
     heads = members.groupBy("bucket").agg(F.min("doc").alias("a"), F.count("*").alias("n")).filter("n > 1")
-    members = kept(members.join(heads, "bucket").select("bucket", "a", F.col("doc").alias("b")), "buckets")
+    members = kept(members.join(heads, "bucket").select("bucket", "band", "n", "a", F.col("doc").alias("b")), "buckets")
 
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        likely = kept(_likely(pairs, own, percent / 100, miss), f"{name}-likely")
-        return kept(_verified(likely, docs, shingle_words, percent), name)
+    def links(likely: DataFrame, name: str) -> DataFrame:
+        return kept(_verified(kept(likely, f"{name}-likely"), docs, shingle_words, percent), name)
 
-    found = links(members.filter("a != b").select("a", "b").distinct(), "to-head")
+    to_head = members.filter("a != b").select("a", "b").distinct()
+    found = links(_likely(to_head, own, percent / 100, miss), "to-head")
     groups = components(found)
     placed = (members.join(groups.withColumnRenamed("node", "b"), "b", "left")
-              .select("bucket", "a", "b", F.coalesce("label", "b").alias("label")))
+              .select("bucket", "band", "n", "a", "b", F.coalesce("label", "b").alias("label")))
     mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
-    open_ = kept(placed.join(mixed.select("bucket"), "bucket"), "open")
     # pairs with the bucket's head have been compared
-    rest = open_.filter("a != b").select("bucket", "b", "label")
-    across = (rest.select("bucket", F.col("b").alias("x"), F.col("label").alias("lx"))
-              .join(rest.withColumnRenamed("b", "y"), "bucket").filter("lx < label")
-              .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    more = links(across, "across")
+    open_ = placed.filter("a != b").join(mixed.select("bucket"), "bucket").select("bucket", "band", "n", "b", "label")
+    more = links(_likely_across(open_, own, percent / 100, miss), "across")
     if not more.isEmpty():
         groups = components(found.unionByName(more))
     groups = groups.withColumnRenamed("node", "head")
