@@ -47,12 +47,12 @@ def shingle_set(hashes: np.ndarray, words: int) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest of each hash function's values over a set, 32 bits each."""
+    """The smallest of each hash function's values over a set: its lower 16 bits, which are enough to tell two apart."""
     out = np.full(len(SEEDS), 2 ** 32 - 1, np.uint32)
     for at in range(0, len(shingles), 4096):
         part = (shingles[at:at + 4096, None] * SEEDS) >> np.uint64(32)
         np.minimum(out, part.min(axis=0).astype(np.uint32), out=out)
-    return out
+    return out.astype(np.uint16)
 
 
 def least_matches(threshold: float, miss: float) -> list[int]:
@@ -96,7 +96,7 @@ def _likely(pairs: DataFrame, signed: DataFrame, threshold: float, miss: float)
 
     def compare(batches):
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(batch.num_rows, -1)
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(batch.num_rows, -1)
                     for c in ("sa", "sb"))
             alive, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
             for k, enough in enumerate(least):
@@ -133,7 +133,7 @@ def _likely_across(open_: DataFrame, signed: DataFrame, threshold: float, miss:
         table = table.combine_chunks()
         n, band = table.num_rows, table.column("band")[0].as_py()
         apart = table.column("x")[0].as_py() != table.column("y")[0].as_py()
-        values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(n, -1)
+        values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(n, -1)
         label, own = table.column("label").to_numpy(), table.column("part").to_numpy()
         left, right = [], []
         for at in range(0, n, 64):
@@ -205,9 +205,9 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
     copies = signed.filter("n_shingles > 0").groupBy("copy").agg(F.min("doc").alias("doc"))
     own = kept(signed.select("doc", "signature").join(copies.select("doc"), "doc", "left_semi").dropDuplicates(["doc"]),
                "distinct")
-    values = BAND_ROWS * 4
+    width = BAND_ROWS * 2  # bytes
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
-        i, F.substring(F.col("signature"), i * values + 1, F.lit(values))))
+        i, F.substring(F.col("signature"), i * width + 1, F.lit(width))))
     members = own.select("doc", F.posexplode(bands).alias("band", "bucket"))
     heads = members.groupBy("bucket").agg(F.min("doc").alias("a"), F.count("*").alias("n")).filter("n > 1")
     members = kept(members.join(heads, "bucket").select("bucket", "band", "n", "a", F.col("doc").alias("b")), "buckets")
