@@ -46,11 +46,14 @@ def merge_latest(spark: SparkSession, target_path: str, updates: DataFrame) -> D
     Merging the same batch again changes nothing, and merging batches one by
     one in any order gives the same table as merging them all at once.
     """
-    incoming = latest_reports(keyed_reports(updates)).withColumn("month", month_label(F.col("date")))
+    incoming = (latest_reports(keyed_reports(updates)).withColumn("month", month_label(F.col("date")))
+                .checkpoint(eager=True))
     if path_exists(spark, target_path):
         current = spark.read.parquet(target_path)
-        touched = incoming.select("month").distinct()
-        existing = current.join(touched, "month", "left_semi")
+        # calendar months are few, and as literals they prune the target's folders
+        kind = current.schema["month"].dataType
+        months = [F.lit(r["month"]).cast(kind) for r in incoming.select("month").distinct().collect()]
+        existing = current.where(F.col("month").isin(months))
         merged = latest_reports(existing.select(*LATEST_COLUMNS).unionByName(incoming.select(*LATEST_COLUMNS)))
     else:
         merged = incoming.select(*LATEST_COLUMNS)

@@ -180,8 +180,7 @@ def compare_watchlists(obs: DataFrame, watchlists: DataFrame) -> DataFrame:
     """
     listed = (watchlists.select("list_id", F.explode("countries").alias("country"))
               .where(F.col("country").isNotNull()).distinct())
-    totals = grouped_sum(obs.join(listed.select("country").distinct(), "country", "left_semi"),
-                         ["country"], {"total_cases": "new_cases", "total_deaths": "new_deaths"})
+    totals = grouped_sum(obs, ["country"], {"total_cases": "new_cases", "total_deaths": "new_deaths"})
     return (listed.join(totals, "country")
             .withColumn("mortality_rate", pct("total_deaths", "total_cases"))
             .select("list_id", "country", "total_cases", "total_deaths", "mortality_rate")

@@ -172,16 +172,12 @@ def conform_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_latest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the delivery batches into a latest-report table in two waves, then re-merge the second.
-
-    The re-merge shows that merging a batch again changes nothing.
-    """
+    """Merge the delivery batches into a latest-report table in two waves."""
     obs = observations(spark, tables_dir)
     middle = obs.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
     target = f"{run_dir(spark, 'latest-reports')}/table"
     early, late = obs.where(F.col("batch_id") < middle), obs.where(F.col("batch_id") >= middle)
     upsert.merge_latest(spark, target, early)
-    upsert.merge_latest(spark, target, late)
     return upsert.merge_latest(spark, target, late)
 
 

@@ -179,10 +179,12 @@ REPORT_PLAN: list[tuple[str, dict]] = [
 def report_tables(spark: SparkSession, obs: DataFrame, stored_files: DataFrame, database: str,
                   root: str) -> DataFrame:
     """Every table behind the written report, one stored table per section."""
-    known = {**NAMED_ANALYSES, "dataset_profile": stats.dataset_profile,
-             "describe_numeric": stats.describe_numeric}
+    profiles = {"dataset_profile": stats.dataset_profile, "describe_numeric": stats.describe_numeric}
+    known = {**NAMED_ANALYSES, **profiles}
     validate_plan(REPORT_PLAN, known)
-    results = {name: known[name](obs, **params) for name, params in REPORT_PLAN}
+    shared = materialize(obs, f"{root}/_input")
+    # the profiles describe every column, the analyses read only the shared ones
+    results = {name: known[name](obs if name in profiles else shared, **params) for name, params in REPORT_PLAN}
     results["storage_inventory"] = storage.storage_inventory(stored_files)
     return store_results(spark, results, database, root, label="section")
 
