@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.llm.components import components
+from epiframe.llm.prefilter import probably_in
 from epiframe.llm.rows import keyed
 from epiframe.llm.token_ids import text_slices
 from epiframe.llm.word_hashes import grams, mix, split_words
@@ -90,6 +91,10 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
             .select(F.struct("_id", "_hash").alias("doc"), "n_shingles", "copy", "signature"))
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc"))
+
+
 def _likely(pairs: DataFrame, signed: DataFrame, threshold: float, miss: float) -> DataFrame:
     """Pairs (a, b) that no batch of their signatures rules out."""
     least = least_matches(threshold, miss)
@@ -108,6 +113,7 @@ def _likely(pairs: DataFrame, signed: DataFrame, threshold: float, miss: float)
     def side(name: str) -> DataFrame:
         return signed.select(F.col("doc").alias(name), F.col("signature").alias(f"s{name}"))
 
+    signed = probably_in(signed, F.col("doc"), _ends(pairs))
     kind = "struct<_id:bigint,_hash:bigint>"
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb").mapInArrow(
         compare, f"a {kind}, b {kind}")
@@ -122,6 +128,7 @@ def _likely_across(open_: DataFrame, signed: DataFrame, threshold: float, miss:
     least = least_matches(threshold, miss)
     parts = F.ceil(F.col("n") / GROUP_TEXTS).cast("int")
     part = F.pmod(F.xxhash64("b"), parts).cast("int")
+    signed = probably_in(signed, F.col("doc"), open_.select("b"))
     rows = (open_.join(signed.select(F.col("doc").alias("b"), "signature"), "b")
             .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
             .select("bucket", "band", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"),
@@ -183,10 +190,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
 
     texts = keyed(docs, "text").select(F.struct("_id", "_hash").alias("doc"), F.col("text").cast("string").alias("text"))
     kind = "struct<_id:bigint,_hash:bigint>"
+    texts = probably_in(texts, F.col("doc"), _ends(pairs)).join(_ends(pairs).distinct(), "doc", "left_semi")
     # a repeated row has its key several times
-    one = texts.join(pairs.select(F.col("a").alias("doc")).distinct().unionByName(
-        pairs.select(F.col("b").alias("doc")).distinct()), "doc", "left_semi")
-    one = one.dropDuplicates(["doc"])
+    one = texts.dropDuplicates(["doc"])
     return (pairs.join(one.select(F.col("doc").alias("b"), F.col("text").alias("tb")), "b")
             .join(one.select(F.col("doc").alias("a"), F.col("text").alias("ta")), "a")
             .sortWithinPartitions("a").select("a", "b", "ta", "tb").mapInArrow(check, f"a {kind}, b {kind}"))
@@ -209,6 +215,9 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substring(F.col("signature"), i * width + 1, F.lit(width))))
     members = own.select("doc", F.posexplode(bands).alias("band", "bucket"))
+    # most buckets hold one text and go no further
+    shared = members.groupBy("bucket").count().filter("count > 1").select("bucket")
+    members = probably_in(members, F.col("bucket"), shared)
     heads = members.groupBy("bucket").agg(F.min("doc").alias("a"), F.count("*").alias("n")).filter("n > 1")
     members = kept(members.join(heads, "bucket").select("bucket", "band", "n", "a", F.col("doc").alias("b")), "buckets")
 

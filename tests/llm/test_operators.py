@@ -11,11 +11,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from epiframe.llm import (
     backoff_lm, grammar_store, hamming_search, licences, line_dedup, line_quality, mixing, near_dedup, packing,
     passage_dedup,
 )
+from epiframe.llm.prefilter import probably_in
 from epiframe.llm.token_ids import END_ID, TextEncoder, tokenizer_file
 from epiframe.session import run_dir
 
@@ -210,3 +212,11 @@ def test_licences(spark, empty):
     got = {r["row"]["doc_id"]: [(h["licence"], h["line"]) for h in r["found"]] for r in licences.scan_licences(table).collect()}
     assert got == {0: [("MIT", 2)], 1: [("CC-BY-NC-4.0", 1)], 2: [], 3: [], 4: []}
     assert licences.scan_licences(empty).count() == 0
+
+
+def test_prefilter_keeps_every_wanted_row(spark):
+    rows = spark.range(20_000).selectExpr("id", "named_struct('a', id, 'b', null) AS key")
+    wanted = rows.filter("id % 100 = 7").select("key")
+    passed = {r.id for r in probably_in(rows, F.col("key"), wanted).select("id").collect()}
+    assert passed >= set(range(7, 20_000, 100)) and len(passed) < 210
+    assert probably_in(rows, F.col("key"), wanted.limit(0)).isEmpty()
