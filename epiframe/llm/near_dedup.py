@@ -92,7 +92,7 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("a", "b")).alias("doc"))
+    return pairs.select(F.col("a").alias("doc")).distinct().union(pairs.select(F.col("b").alias("doc")).distinct())
 
 
 def _likely(pairs: DataFrame, signed: DataFrame, threshold: float, miss: float) -> DataFrame:

@@ -17,8 +17,9 @@ def probably_in(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     more other rows pass, so an exact join has to follow.
     """
     place = F.pmod(F.xxhash64(F.col(wanted.columns[0])), F.lit(BITS))
-    marks = (wanted.select(place.alias("place"))
-             .groupBy(F.floor(F.col("place") / ROW_BITS).alias("_part"))
+    # places are much smaller than the bitmaps that each task would send on otherwise
+    marks = (wanted.select(place.alias("place")).distinct()
+             .withColumn("_part", F.floor(F.col("place") / ROW_BITS)).repartition("_part").groupBy("_part")
              .agg(F.bitmap_construct_agg(F.col("place") % ROW_BITS).alias("_bits")))
     own = F.pmod(F.xxhash64(key), F.lit(BITS))
     inside = own % ROW_BITS
