@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from epiframe.operators import conform, quality, stats, timeseries, upsert
 from epiframe.plans import analyses as A
 from epiframe.plans import generate, models, sql_view, suite, warehouse
-from epiframe.session import run_dir, session_database, session_dir, source_tag
+from epiframe.session import path_exists, run_dir, session_database, session_dir, source_tag
 from epiframe.sources import csv_io, landed, storage
 from epiframe.sources.tables import observations, read_table, table_path
 
@@ -284,13 +284,21 @@ def load_batch_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.replay_batches(spark, observations(spark, tables_dir), target, loads=4)
 
 
+def _observations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations in the month-partitioned layout, written once for each state of the stored table."""
+    obs = observations(spark, tables_dir)
+    state = obs.agg(F.max("_metadata.file_modification_time"), F.count(F.lit(1))).first()
+    path = session_dir(spark, f"by-month-{source_tag(f'{table_path(tables_dir, "observations")} {tuple(state)}')}")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        warehouse.overwrite_partition_path(warehouse.with_year_month(obs), path, others="drop")
+    return warehouse.read_partitioned(spark, path)
+
+
 def range_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country totals for 1 March to 31 May 2021, read from the month-partitioned layout."""
     from datetime import date
 
-    path = f"{run_dir(spark, 'by-month')}/table"
-    warehouse.overwrite_partition_path(warehouse.with_year_month(observations(spark, tables_dir)), path)
-    return warehouse.range_country_totals(warehouse.read_partitioned(spark, path), date(2021, 3, 1),
+    return warehouse.range_country_totals(_observations_by_month(spark, tables_dir), date(2021, 3, 1),
                                           date(2021, 5, 31))
 
 

@@ -120,11 +120,12 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str) -> No
         _clustered_for_write(rows.select(*columns)).write.insertInto(table, overwrite=True)
 
 
-def overwrite_partition_path(rows: DataFrame, path: str, extra: list[str] | None = None) -> None:
-    """Replace exactly the (year, month) partitions present in ``rows`` under ``path``."""
+def overwrite_partition_path(rows: DataFrame, path: str, extra: list[str] | None = None,
+                             others: str = "keep") -> None:
+    """Replace the (year, month) partitions present in ``rows`` under ``path``; keep or drop the others."""
     cols = [*PARTITIONED_COLUMNS, *(extra or []), "year", "month"]
     (_clustered_for_write(rows.select(*cols)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path))
+        .option("partitionOverwriteMode", "dynamic" if others == "keep" else "static").partitionBy("year", "month").parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, extra: list[str] | None = None) -> DataFrame:
