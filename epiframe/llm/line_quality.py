@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 #: Words are runs of anything but ASCII white space.
 WHITE_SPACE = r"[ \t-\r]+"
 SYMBOLS = "[#*$%&|<>]"
+#: Closing punctuation at the end of a line, with the marks of Arabic, Urdu, Indic and East Asian scripts.
+CLOSED = r"[.!?…:;\"'”»)؟؛۔।॥。！？：；」』）]\s*$"
 #: Phrases of page furniture, matched in lower case.
 BOILERPLATE = (
     "accept all cookies", "all rights reserved", "click here to", "enable javascript",
@@ -46,6 +48,12 @@ def _count(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
+def _shouts(line: Column) -> Column:
+    """Whether a line is in capitals; scripts without case never are, whatever Latin initials they quote."""
+    return ((F.upper(line) == line) & (F.lower(line) != line)
+            & (_count(line, r"\p{Lu}") * 2 > _count(line, r"\p{L}")))
+
+
 def line_fails(line: Column) -> Column:
     """Whether a non-blank line is page furniture or litter rather than prose."""
     def by_words(words: Column) -> Column:
@@ -53,8 +61,8 @@ def line_fails(line: Column) -> Column:
         stutters = F.size(F.filter(words, lambda w, i: w == F.get(words, i - 1)))
         return (
             ((F.length(line) - F.length(F.replace(line, F.lit("|"), F.lit("")))) * 5 >= n)
-            | ((n >= 3) & (F.upper(line) == line))
-            | ((n < 4) & ~line.rlike(r"[.!?…:;\"'”»)]\s*$"))
+            | ((n >= 3) & _shouts(line))
+            | ((n < 4) & ~line.rlike(CLOSED))
             | (stutters * 2 > n)
         )
 

@@ -176,6 +176,23 @@ def test_line_rules(docs, rows, empty):
     assert line_quality.judge(empty).count() == 0
 
 
+def test_scripts_without_case_do_not_shout(spark):
+    clean = [
+        "ذهب الطالب إلى المكتبة في الصباح الباكر.\nقرأ كتابا عن تاريخ المدينة القديمة وحفظه بصيغة PDF.\nهل أعجبه الكتاب؟\n"
+        "ثم عاد إلى البيت وكتب رسالة طويلة إلى صديقه.",
+        "הילדה הלכה לספרייה בשעות הבוקר המוקדמות.\nהיא קראה ספר על תולדות העיר העתיקה.\n"
+        "אחר כך חזרה הביתה וכתבה מכתב ארוך לחברה הטובה שלה.",
+        "लड़का सुबह जल्दी पुस्तकालय गया।\nउसने पुराने शहर के इतिहास पर एक किताब पढ़ी।\nवह खुश था।\nफिर वह घर लौटा और अपने मित्र को एक लंबा पत्र लिखा।",
+        "학생은 아침 일찍 도서관에 갔다.\n그는 오래된 도시의 역사에 관한 책을 한 권 읽었다.\n"
+        "그리고 집에 돌아와 친구에게 긴 편지를 써서 다음 날 보냈다.",
+    ]
+    loud = "BUY THIS NOW!! IT IS CHEAP!!\n" + clean[1]
+    table = spark.createDataFrame(list(enumerate([*clean, loud])), "doc_id bigint, text string")
+    got = {r["row"]["doc_id"]: r["quality"] for r in line_quality.judge(table).collect()}
+    assert [(got[i]["kept"], got[i]["lost_share"]) for i in range(4)] == [(True, 0.0)] * 4
+    assert table.filter("doc_id = 4").select(line_quality.clean_lines(F.col("text"))).first()[0] == clean[1]
+
+
 def test_near_copies(docs, rows, empty):
     sets = {}
     for doc_id, text, *_ in in_order(rows):
