@@ -29,6 +29,8 @@ BOILERPLATE = (
     "lorem ipsum", "privacy policy", "read more", "sign up for our newsletter",
     "subscribe to our", "terms of use", "use cookies",
 )
+#: A line is furniture if such phrases make up one word in this many; prose may mention them.
+FURNITURE_PART = 5
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
@@ -67,7 +69,9 @@ def line_fails(line: Column) -> Column:
         )
 
     def furniture(small: Column) -> Column:
-        return reduce(lambda a, b: a | b, [small.contains(p) for p in BOILERPLATE])
+        phrases = F.regexp_extract_all(small, F.lit(rf"\b({'|'.join(BOILERPLATE)})\b"), F.lit(1))
+        return (reduce(lambda a, b: a | b, [small.contains(p) for p in BOILERPLATE])
+                & (F.size(words_of(F.array_join(phrases, " "))) * FURNITURE_PART >= F.size(words_of(small))))
 
     return ((_count(line, SYMBOLS) * 10 >= F.length(line)) | bind(F.split(line, " "), by_words)
             | bind(F.lower(line), furniture))

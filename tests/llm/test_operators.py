@@ -193,6 +193,15 @@ def test_scripts_without_case_do_not_shout(spark):
     assert table.filter("doc_id = 4").select(line_quality.clean_lines(F.col("text"))).first()[0] == clean[1]
 
 
+def test_prose_may_mention_page_furniture(spark):
+    prose = ("The committee asked the agency to rewrite its privacy policy before the end of the year, because few of the "
+             "people who were meant to follow it had understood what the earlier version allowed and what it did not.")
+    furniture = "Read more about our privacy policy\nAll rights reserved."
+    table = spark.createDataFrame([(0, prose), (1, prose + "\n" + furniture)], "doc_id bigint, text string")
+    assert [r["quality"]["kept"] for r in line_quality.judge(table).collect()] == [True, True]
+    assert [r[0] for r in table.select(line_quality.clean_lines(F.col("text"))).collect()] == [prose, prose]
+
+
 def test_near_copies(docs, rows, empty):
     sets = {}
     for doc_id, text, *_ in in_order(rows):
