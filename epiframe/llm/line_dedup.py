@@ -6,7 +6,8 @@ with the smallest hash is kept as a fingerprint. Two texts that share a run of
 fingerprint occurs more than once, the match is extended to both sides: every
 run of that length around it is looked up, and all but its first occurrence
 are deleted. Overlapping runs join up, so repeats of any length go as a whole.
-A single long line counts as a run of its own.
+A single long line counts as a run of its own, and so do two neighbouring lines
+that hold as many words together.
 
 Counting and finding the first occurrence combine before they shuffle, so a
 line found in a third of all documents costs no more than any other.
@@ -35,25 +36,41 @@ def _runs(text: Column, run_lines: int, long_line_words: int) -> Column:
                      lambda x: x["l"].rlike(r"[^ \t-\r]"))
     hashed = F.transform(lines, lambda x: F.struct(
         F.xxhash64(x["l"]).alias("h"), x["i"].alias("i"),
-        (F.size(F.split(x["l"], " ")) >= long_line_words).alias("long")))
+        F.size(F.split(x["l"], " ")).alias("words")))
 
     def run(full: Column, start: Column, n: int) -> Column:
         part = F.slice(full, start, F.lit(n))
         return F.struct(F.transform(part, lambda x: x["i"]).alias("lines"),
                         F.xxhash64(F.transform(part, lambda x: x["h"])).alias("run"))
 
+    def is_long(full: Column, at: Column) -> Column:
+        return F.get(full, at - 1)["words"] + F.get(full, at)["words"] >= long_line_words
+
+    def from_pairs(full: Column, pairs: Column) -> Column:
+        minima = F.when(F.size(full) >= run_lines, F.array_distinct(F.transform(
+            F.sequence(F.lit(1), F.size(pairs) - (reach - 1)),
+            lambda j: F.array_min(F.slice(pairs, j, F.lit(reach)))))).otherwise(F.slice(pairs, 1, 0))
+        long = F.transform(F.filter(pairs, lambda p: is_long(full, p["at"])), lambda p: p["at"])
+
+        def prints(chosen: Column) -> Column:
+            # one entry for each pair, or a pair would seem to be repeated by itself
+            around = F.transform(chosen, lambda m: F.struct(m["print"].alias("print"), F.concat(
+                F.transform(F.sequence(F.greatest(F.lit(1), m["at"] - (reach - 1)),
+                                       F.least(m["at"], F.size(full) - (run_lines - 1))), lambda i: run(full, i, run_lines)),
+                F.filter(F.array(run(full, m["at"], PAIR)), lambda _: is_long(full, m["at"]))).alias("runs")))
+            others = F.array_except(long, F.transform(chosen, lambda m: m["at"]))
+            return F.concat(around, F.transform(others, lambda i: F.struct(
+                F.get(pairs, i - 1)["print"].alias("print"), F.array(run(full, i, PAIR)).alias("runs"))))
+
+        return bind(minima, prints)
+
     def pick(full: Column) -> Column:
         pairs = F.transform(F.sequence(F.lit(1), F.size(full) - (PAIR - 1)),
                             lambda i: F.struct(run(full, i, PAIR)["run"].alias("print"), i.alias("at")))
-        minima = bind(pairs, lambda p: F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.size(p) - (reach - 1)), lambda j: F.array_min(F.slice(p, j, F.lit(reach))))))
-        around = F.transform(minima, lambda m: F.struct(m["print"].alias("print"), F.transform(
-            F.sequence(F.greatest(F.lit(1), m["at"] - (reach - 1)), F.least(m["at"], F.size(full) - (run_lines - 1))),
-            lambda i: run(full, i, run_lines)).alias("runs")))
-        alone = F.transform(F.filter(full, lambda x: x["long"]), lambda x: F.struct(
+        alone = F.transform(F.filter(full, lambda x: x["words"] >= long_line_words), lambda x: F.struct(
             x["h"].alias("print"),
             F.array(F.struct(F.array(x["i"]).alias("lines"), x["h"].alias("run"))).alias("runs")))
-        return F.when(F.size(full) >= run_lines, F.concat(around, alone)).otherwise(alone)
+        return F.when(F.size(full) >= PAIR, F.concat(bind(pairs, lambda p: from_pairs(full, p)), alone)).otherwise(alone)
 
     return bind(hashed, pick)
 

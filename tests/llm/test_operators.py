@@ -165,6 +165,16 @@ def test_line_runs(docs, rows, empty):
     assert by[0]["text"] == rows[0][1] and line_dedup.delete_repeats(empty).count() == 0
 
 
+def test_two_lines_with_many_words_are_a_run(spark):
+    rng = random.Random(5)
+    passage, short = [sentence(rng, 30) + "\n" + sentence(rng, 28), sentence(rng, 9) + "\n" + sentence(rng, 8)]
+    texts = [f"{sentence(rng, 12)}\n{part}\n{sentence(rng, 12)}" for part in (passage, passage, short, short)] + [passage]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["row"]["doc_id"]: r for r in line_dedup.delete_repeats(table).collect()}
+    assert [got[i]["n_removed"] for i in range(5)] == [0, 2, 0, 0, 2]
+    assert got[1]["text"] == texts[1].replace(passage + "\n", "")
+
+
 def test_line_rules(docs, rows, empty):
     for r in line_quality.judge(docs).collect():
         text, q = r["row"]["text"] or "", r["quality"]
