@@ -8,6 +8,10 @@ task can cut its own documents without seeing any other: no text is shuffled,
 deficits carry over from partition to partition, and a source holding most of
 the data is as spread out as it was in the input.
 
+The largest sources have a queue each. The others share one, in which each
+document stands as far along as it does in its own source, so they too are
+spread evenly over all windows.
+
 The token ids are written once to the cluster's shared folder, so a lost
 executor costs only the tasks it was running.
 
@@ -29,7 +33,7 @@ from epiframe.llm.token_ids import END_ID, TextEncoder, text_slices
 from epiframe.session import run_dir
 
 SEQUENCE_TOKENS = 2048
-#: Sources beyond this many share one queue, so the table of totals stays small.
+#: Sources beyond this many share one queue in even turns, so the table of totals stays small.
 MAX_QUEUES = 1024
 
 
@@ -107,6 +111,27 @@ class Allotment:
         return self.block(border // self.BLOCK)[border % self.BLOCK]
 
 
+def _interleaved(placed: DataFrame, windows: int) -> DataFrame:
+    """Documents of many sources with ``base`` set so that each source is spread over one shared queue.
+
+    The queue has a slot for each window. A document goes to the slot at a point
+    inside its own stretch of its source, chosen by hash, so sources of a single
+    document are spread out as well.
+    """
+    point = F.pmod(F.xxhash64("source", "part", "queue_start"), F.lit(1 << 20)) / float(1 << 20)
+    along = (F.col("base") + F.col("queue_start") + point * F.col("doc_tokens")) / F.col("source_tokens")
+    placed = placed.withColumn("slot", F.least(F.floor(along * windows), F.lit(windows - 1)))
+    groups = placed.groupBy("slot", "source", "part").agg(F.sum("doc_tokens").alias("n"), F.min("queue_start").alias("first"))
+    earlier = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    slots = groups.groupBy("slot").agg(F.sum("n").alias("n")).select(
+        F.col("slot").alias("in_slot"), earlier(W.partitionBy(F.lit(0)).orderBy("slot")).alias("slot_base"))
+    shifts = groups.join(slots, F.col("slot") == F.col("in_slot")).select(
+        "in_slot", F.col("source").alias("in_source"), F.col("part").alias("in_part"),
+        (F.col("slot_base") + earlier(W.partitionBy("slot").orderBy("source", "part")) - F.col("first")).alias("shift"))
+    return placed.join(shifts, (F.col("slot") == F.col("in_slot")) & F.col("source").eqNullSafe(F.col("in_source"))
+                       & (F.col("part") == F.col("in_part"))).withColumn("base", F.col("shift"))
+
+
 def pack(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS,
          sequences_per_window: int = 16) -> DataFrame:
     """Pieces of documents with their places in the sequences.
@@ -125,12 +150,18 @@ def pack(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS
     totals.append(rest - sum(totals))
     known = docs.sparkSession.createDataFrame([(r["source"], q) for q, r in enumerate(largest)],
                                               "known string, queue int")
-    before = W.partitionBy("queue").orderBy("source", "part").rowsBetween(W.unboundedPreceding, -1)
+    before = W.partitionBy("source").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     bases = (parts.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("known")), "left")
              .withColumn("queue", F.coalesce("queue", F.lit(len(largest))))
              .select(F.col("source").alias("of_source"), F.col("part").alias("of_part"), "queue",
-                     F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")))
+                     F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"),
+                     F.sum("n").over(W.partitionBy("source")).alias("source_tokens")))
     placed = tokens.join(bases, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("part") == F.col("of_part")))
+    if totals[-1]:
+        windows = -(-sum(totals) // (sequence_tokens * sequences_per_window))
+        shared = F.col("queue") == len(largest)
+        placed = placed.filter(~shared).unionByName(
+            _interleaved(placed.filter(shared), windows).select(placed.columns))
 
     def cut(batches):
         import pyarrow as pa

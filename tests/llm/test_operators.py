@@ -150,6 +150,22 @@ def test_packing(docs, rows, empty):
     assert packing.pack(empty, name).count() == 0
 
 
+def test_sources_without_a_queue_of_their_own_are_spread_evenly(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 1)
+    rng = random.Random(7)
+    rows = [(i, sentence(rng, 12), "large" if i % 2 else (None, "b", "c", "d")[i // 2 % 4]) for i in range(1600)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(3)
+    pieces = packing.pack(table, tokenizer_file("byte_bpe_50k.json"), sequence_tokens=256, sequences_per_window=4).collect()
+    places = sorted((p["sequence_id"] * 256 + p["offset"], p["length"]) for p in pieces)
+    assert [at for at, _ in places] == np.cumsum([0] + [n for _, n in places])[:-1].tolist()
+    assert {p["doc_id"] for p in pieces} == set(range(1600))
+    source, total = {i: s for i, _, s in rows}, sum(n for _, n in places)
+    for name in (None, "b", "c", "d"):
+        own = [p for p in pieces if source[p["doc_id"]] == name]
+        quarters = collections.Counter(4 * (p["sequence_id"] * 256 + p["offset"]) // total for p in own for _ in range(p["length"]))
+        assert max(quarters.values()) < 0.35 * sum(quarters.values())
+
+
 def test_every_window_holds_the_sources_in_proportion():
     allotment = packing.Allotment([70_000, 20_000, 9_000, 1_000], 1000)
     steps = np.diff([allotment.at(w) for w in range(101)], axis=0)
