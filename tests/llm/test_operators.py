@@ -8,6 +8,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -266,6 +267,18 @@ def test_licences(spark, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def test_licence_texts_across_lines(spark):
+    known = licences.known_texts()
+    full = {name: known[name][-1] for name in ("AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MIT")}
+    wrapped = "#!/bin/sh\n# " + "\n# ".join(textwrap.wrap(licences.HEADERS["GPL-3.0"], 60)) + "\necho done"
+    inside = "We wrote this tool last year. It is released under the MIT License and comes with a short manual."
+    cases = [(name, f"Copyright 2020 A. Writer\n\n{text}", 3) for name, text in full.items()]
+    cases += [("MIT", " ".join(full["MIT"].split()), 1), ("GPL-3.0", wrapped, 2), ("MIT", inside, 1)]
+    table = spark.createDataFrame([(i, text) for i, (_, text, _) in enumerate(cases)], "doc_id bigint, text string")
+    got = {r["row"]["doc_id"]: [(h["licence"], h["line"]) for h in r["found"]] for r in licences.scan_licences(table).collect()}
+    assert got == {i: [(name, line)] for i, (name, _, line) in enumerate(cases)}
+
+
 def test_prefilter_keeps_every_wanted_row(spark):
     rows = spark.range(20_000).selectExpr("id", "named_struct('a', id, 'b', null) AS key")
     wanted = rows.filter("id % 100 = 7").select("key")
