@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.operators import conform, quality, stats, timeseries, upsert
+from epiframe.operators import conform, curate, quality, stats, timeseries, upsert
 from epiframe.plans import analyses as A
 from epiframe.plans import generate, models, sql_view, suite, warehouse
 from epiframe.session import path_exists, run_dir, session_database, session_dir, source_tag
@@ -181,6 +181,38 @@ def upsert_latest_observations(spark: SparkSession, tables_dir: str) -> DataFram
     return upsert.merge_latest(spark, target, late)
 
 
+# --- the clean country-day table and what builds on it -------------------------------
+
+def curate_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean country-day table, and beside it the reports it can't use with the reason."""
+    obs, root = observations(spark, tables_dir), run_dir(spark, "daily-counts")
+    curate.match_countries(obs, read_table(spark, tables_dir, "geography")).write.parquet(f"{root}/countries")
+    matches = spark.read.parquet(f"{root}/countries")
+    curate.with_totals(curate.latest_reports(obs, matches)).write.parquet(f"{root}/curated")
+    curate.unusable_reports(obs, matches).write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/curated")
+
+
+def _daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return curate.daily_counts(observations(spark, tables_dir), read_table(spark, tables_dir, "geography"))
+
+
+def report_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every version of the country-day counts with the time it was current, and read it back."""
+    out = f"{run_dir(spark, 'revisions')}/table"
+    curate.revisions(observations(spark, tables_dir), read_table(spark, tables_dir, "geography")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def seven_day_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return curate.seven_day_averages(_daily_counts(spark, tables_dir))
+
+
+def conformed_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return curate.conformed_running_totals(observations(spark, tables_dir),
+                                           read_table(spark, tables_dir, "geography"))
+
+
 # --- landed CSV ----------------------------------------------------------------
 
 def _classified_landing(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
@@ -348,6 +380,10 @@ def storage_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.storage_inventory(read_table(spark, tables_dir, "stored_files"))
 
 
+def partition_storage_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return storage.partition_skew(read_table(spark, tables_dir, "stored_files"))
+
+
 # --- suites ----------------------------------------------------------------------------
 
 def _run_database(spark: SparkSession, prefix: str, root: str) -> str:
