@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm import (
-    backoff_lm, grammar_store, hamming_search, licences, line_dedup, line_quality, mixing, near_dedup, packing,
-    passage_dedup,
+    backoff_lm, compression_quality, grammar_store, hamming_search, licences, line_dedup, line_quality, mixing, near_dedup,
+    packing, passage_dedup,
 )
 from epiframe.llm.rows import NO_ID
 from epiframe.llm.token_ids import tokenizer_file
@@ -79,3 +79,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a model learned from nine in ten of them."""
     return backoff_lm.score_texts(read_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good every document's text is, learned from the labels of four in five documents."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    learned = compression_quality.train(docs.where(~held_out).join(labels, "doc_id").select("text", F.col("quality").alias("label")))
+    scored = docs.select("doc_id", held_out.alias("held_out"), learned.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
