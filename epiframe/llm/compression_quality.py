@@ -22,6 +22,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiframe.session import run_dir
+
 #: Characters of a piece to train a dictionary on, and bytes of one that is compressed on its own.
 SAMPLE_PIECE, PIECE = 4096, 1024
 DICTIONARY_BYTES = 112_640
@@ -109,6 +111,19 @@ def dictionary_sizes(good: bytes, bad: bytes):
     return F.arrow_udf(measure, "difference double, share double")
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = 40_000) -> DataFrame:
+    """Columns text and label of at most ``rows`` labelled documents, chosen by a hash of doc_id and written once.
+
+    ``labels`` has columns doc_id and label. Only the chosen ids are sent to
+    the documents, so no text is shuffled.
+    """
+    order = [F.xxhash64(F.lit(3), "doc_id"), F.col("doc_id"), F.col("label")]
+    chosen = labels.select("doc_id", "label").where("label IS NOT NULL").orderBy(*order).limit(rows)
+    path = run_dir(docs.sparkSession, "labelled-texts")
+    docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def _sample(rows: DataFrame, n: int) -> DataFrame:
     """The rows with the ``n`` smallest distinct hashes of their text; only the hashes are compared."""
     own = F.xxhash64(F.lit(1), "text")

@@ -85,6 +85,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How good every document's text is, learned from the labels of four in five documents."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    learned = compression_quality.train(docs.where(~held_out).join(labels, "doc_id").select("text", F.col("quality").alias("label")))
+    known = labels.where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    learned = compression_quality.train(compression_quality.labelled_sample(docs, known))
     scored = docs.select("doc_id", held_out.alias("held_out"), learned.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
