@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epiframe.llm import (
     backoff_lm, compression_quality, grammar_store, hamming_search, licences, line_dedup, line_quality, mixing, near_dedup,
-    packing, passage_dedup,
+    packing, passage_dedup, whitening,
 )
 from epiframe.llm.rows import NO_ID
 from epiframe.llm.token_ids import tokenizer_file
@@ -89,3 +89,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     learned = compression_quality.train(compression_quality.labelled_sample(docs, known))
     scored = docs.select("doc_id", held_out.alias("held_out"), learned.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the 32 strongest directions of all, on a grid of 64ths so that sums are exact."""
+    vectors = read_table(spark, tables_dir, "embeddings").where(whitening.usable(F.col("embedding")))
+    on_grid = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    grid = vectors.select("vec_id", on_grid.alias("x"))
+    learned = whitening.fit(grid.select("x"))
+    error = whitening.identity_error(grid.select(learned.whiten(F.col("x"))), learned.n)
+    shares = F.array(*[F.lit(float(v / learned.total_variance)) for v in learned.variances]).cast("array<double>")
+    return (grid.select("vec_id", learned.deviation(F.col("x")).try_cast("bigint").alias("deviation"),
+                        learned.whiten(F.col("x")).alias("along"))
+            .select("vec_id", "deviation", F.posexplode("along").alias("k", "whitened"))
+            .select("vec_id", (F.col("k") + 1).alias("component"), F.lit(learned.n).cast("bigint").alias("n"), "deviation",
+                    "whitened", F.get(shares, "k").alias("explained"), F.lit(error).alias("identity_error")))
