@@ -311,9 +311,9 @@ def describe_table_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_batch_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the delivery batches into a year/month partitioned table."""
-    target = f"{run_dir(spark, 'batch-partitions')}/table"
-    return warehouse.replay_batches(spark, observations(spark, tables_dir), target, loads=4)
+    """Load the delivery batches one by one into a year/month partitioned catalog table."""
+    root = run_dir(spark, "batch-partitions")
+    return warehouse.replay_batches(spark, observations(spark, tables_dir), _run_database(spark, "epiframe_batches", root), root)
 
 
 def _observations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ rerun of any step leaves the warehouse as it was:
 
 from __future__ import annotations
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,7 @@ PARQUET_TABLE = "observations_parquet"
 PARTITIONED_TABLE = "observations_by_month"
 
 PARTITIONED_COLUMNS = ["date", "country", "continent", *COUNTERS]
+BATCH_COLUMNS = [*PARTITIONED_COLUMNS, "batch_id"]
 
 COUNTRY_SUMMARY_VIEW = """
 SELECT country, continent,
@@ -202,42 +205,63 @@ def load_batch(rows: DataFrame, path: str) -> None:
     overwrite_partition_path(with_year_month(rows), path, extra=["batch_id"])
 
 
-def replay_batches(spark: SparkSession, obs: DataFrame, path: str, loads: int = 4) -> DataFrame:
-    """Load delivery batches in ascending batch_id, each replacing only the months it touches.
+def stage_batches(spark: SparkSession, obs: DataFrame, table: str, path: str) -> None:
+    """Write every delivery batch once, a folder for each month it carries, as the new catalog table ``table``."""
+    staged = with_year_month(obs).withColumn("batch", F.col("batch_id"))
+    # small batches cost a task by the file, not by the byte, so tasks aren't merged by size
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (staged.select(*BATCH_COLUMNS, "batch", "year", "month")
+     .repartitionByRange(tasks, "batch", "year", "month", "country", "date")
+     .write.partitionBy("batch", "year", "month").parquet(path))
+    spark.sql(f"CREATE TABLE {table} ({_ddl(BATCH_COLUMNS)}, batch BIGINT, year STRING, month STRING) USING parquet "
+              f"PARTITIONED BY (batch, year, month) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
-    Batches are loaded in ``loads`` consecutive waves. Within a wave, a
-    month keeps only the rows of the wave's last batch that touches it,
-    which is what loading the wave's batches one after another leaves
-    behind, so the final table equals batch-by-batch loading while the job
-    writes each month at most ``loads`` times. Wave bounds come from
-    approximate quantiles of batch_id, never from a list of batches, and
-    each wave's batch_id range prunes Parquet row groups of the source.
-    Returns one row per partition: the batch it holds and its row count.
+
+def _ddl(columns: list[str]) -> str:
+    kinds = {"date": "DATE", "country": "STRING", "continent": "STRING"}
+    return ", ".join(f"{c} {kinds.get(c, 'BIGINT')}" for c in columns)
+
+
+def apply_batches(spark: SparkSession, batches: str, path: str, table: str) -> None:
+    """Load the staged batches into ``table`` in ascending order, each replacing the months it carries.
+
+    A month is replaced by pointing its partition to the batch's folder, so no
+    row is copied, a reader sees either the old month or the new one, and the
+    months a batch doesn't carry keep their files. Applying batches again
+    changes nothing.
     """
-    dated = with_year_month(obs)
-    probs = [i / loads for i in range(1, loads)]
-    bounds = sorted(set(dated.agg(F.percentile_approx("batch_id", probs, 10000)).first()[0] or [])) if probs else []
-    edges = [None, *bounds, None]
-    wave = F.lit(0)
-    for i, bound in enumerate(bounds):
-        wave = F.when(F.col("batch_id") > bound, i + 1).otherwise(wave)
-    # One pass finds, for every wave and month, the last batch touching it. The
-    # result has a row per wave and month, so it is materialised and broadcast
-    # after a row-count check.
-    lasts = (dated.groupBy(wave.alias("_wave"), "year", "month").agg(F.max("batch_id").alias("batch_id"))
-                  .checkpoint(eager=True))
-    for i, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
-        rows = dated
-        if low is not None:
-            rows = rows.where(F.col("batch_id") > low)
-        if high is not None:
-            rows = rows.where(F.col("batch_id") <= high)
-        keep = lasts.where(F.col("_wave") == i).drop("_wave")
-        overwrite_partition_path(rows.join(keep, ["year", "month", "batch_id"], "left_semi"), path,
-                                 extra=["batch_id"])
-    table = read_partitioned(spark, path, extra=["batch_id"])
-    return table.groupBy("year", "month").agg(F.max("batch_id").alias("last_batch_id"),
-                                              F.count(F.lit(1)).alias("n_rows"))
+    carried = defaultdict(list)
+    for row in spark.sql(f"SHOW PARTITIONS {batches}").collect():
+        values = dict(part.split("=") for part in row["partition"].split("/"))
+        carried[int(values["batch"])].append((values["year"], values["month"]))
+    known = {tuple(part.split("=")[1] for part in row["partition"].split("/"))
+             for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+    def switch(batch: int, year: str, month: str) -> None:
+        partition = f"PARTITION (year = '{year}', month = '{month}')"
+        action = f"{partition} SET LOCATION" if (year, month) in known else f"ADD {partition} LOCATION"
+        spark.sql(f"ALTER TABLE {table} {action} '{path}/batch={batch}/year={year}/month={month}'")
+
+    with ThreadPoolExecutor(8) as pool:
+        for batch in sorted(carried):
+            # a batch's months don't depend on each other; the next batch waits for all of them
+            list(pool.map(lambda month: switch(batch, *month), carried[batch]))
+            known |= set(carried[batch])
+
+
+def replay_batches(spark: SparkSession, obs: DataFrame, database: str, root: str) -> DataFrame:
+    """Load all delivery batches of ``obs`` one after another into a new table ``by_month`` of ``database``.
+
+    The source is read once. Returns one row per month: the batch it holds and that batch's rows.
+    """
+    ensure_database(spark, database, f"{root}/db")
+    stage_batches(spark, obs, f"{database}.batches", f"{root}/batches")
+    spark.sql(f"CREATE TABLE {database}.by_month ({_ddl(BATCH_COLUMNS)}, year STRING, month STRING) USING parquet "
+              f"PARTITIONED BY (year, month) LOCATION '{root}/by_month'")
+    apply_batches(spark, f"{database}.batches", f"{root}/batches", f"{database}.by_month")
+    return spark.table(f"{database}.by_month").groupBy("year", "month").agg(
+        F.max("batch_id").alias("last_batch_id"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def months_between(start: date, end: date) -> list[str]:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiframe.plans import warehouse
+from epiframe.schema import OBSERVATIONS_SCHEMA
 from epiframe.sources.tables import observations, read_table
 
 
@@ -45,7 +46,7 @@ def test_load_batch_replaces_only_touched_months(spark, obs):
     assert again == after
 
 
-def test_replay_in_waves_equals_batch_by_batch(spark, obs):
+def test_replay_equals_batch_by_batch(spark, obs):
     ids = sorted(r[0] for r in obs.select("batch_id").distinct().collect())[:12]
     subset = obs.where(F.col("batch_id").isin(ids))
     one_by_one = _fresh("sequential")
@@ -53,9 +54,22 @@ def test_replay_in_waves_equals_batch_by_batch(spark, obs):
         warehouse.load_batch(subset.where(F.col("batch_id") == b), one_by_one)
     want = warehouse.read_partitioned(spark, one_by_one, ["batch_id"])
     want = sorted(tuple(r) for r in want.groupBy("year", "month").agg(F.max("batch_id"), F.count(F.lit(1))).collect())
-    for loads in (1, 3):
-        got = warehouse.replay_batches(spark, subset, _fresh(f"waves{loads}"), loads=loads)
-        assert sorted(tuple(r) for r in got.collect()) == want
+    database, root = f"replay_{uuid.uuid4().hex[:8]}", _fresh("replay")
+    got = warehouse.replay_batches(spark, subset, database, root)
+    assert sorted(tuple(r) for r in got.collect()) == want
+    # every batch is stored, and a second run changes nothing
+    assert spark.table(f"{database}.batches").count() == warehouse.with_year_month(subset).count()
+    warehouse.apply_batches(spark, f"{database}.batches", f"{root}/batches", f"{database}.by_month")
+    again = spark.table(f"{database}.by_month").groupBy("year", "month").agg(F.max("batch_id"), F.count(F.lit(1)))
+    assert sorted(tuple(r) for r in again.collect()) == want
+
+
+def test_a_batch_leaves_other_months_alone(spark):
+    days = [("2021-01-05", 1), ("2021-02-05", 1), ("2021-02-06", 1), ("2021-02-07", 2), (" 2021-03-01", 2), ("2021-13-01", 2)]
+    rows = [(day, "Velm", "Asia", 1, 1, 1, 1, 1, 1, batch, None) for day, batch in days]
+    table = spark.createDataFrame(rows, OBSERVATIONS_SCHEMA)
+    got = warehouse.replay_batches(spark, table, f"months_{uuid.uuid4().hex[:8]}", _fresh("months")).collect()
+    assert sorted(tuple(r) for r in got) == [("2021", "01", 1, 1), ("2021", "02", 2, 1), ("2021", "03", 2, 1)]
 
 
 def test_range_query_reads_only_its_months(spark, obs):
