@@ -2,10 +2,9 @@
 
 Every job reads a folder as a file stream, keeps its progress in a
 checkpoint folder, and can be stopped and restarted at any point: the file
-source records which files each micro-batch took, and every write is either
-a file sink (exactly-once through its commit log) or a ``foreachBatch``
-write into a folder named by the batch id, which a replayed batch simply
-rewrites. Jobs started with ``trigger_once=True`` process what is there and
+source records which files each micro-batch took, and every write goes into a
+folder named by the batch's number, which a repeated batch finds finished or
+writes again. Jobs started with ``trigger_once=True`` process what is there and
 stop (``availableNow``), which is how a scheduled run picks up new files.
 
 Results are read back with the ``read_*`` functions below; the final state
@@ -14,20 +13,22 @@ of an aggregate is assembled from the batch folders (latest batch wins).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from epiframe.functions import month_of_year, report_day, year_label
 from epiframe.functions.dates import DAYS_CTE
 from epiframe.schema import OBSERVATIONS_SCHEMA
-from epiframe.session import path_exists
+from epiframe.session import path_exists, session_conf
 from epiframe.sources import landed
+from epiframe.streaming.batches import BATCH, finished_batches, merge_batches, read_batches, write_batch
 
-# Folder key of micro-batch outputs (a leading underscore would hide the folders).
-_BATCH = "micro_batch"
+# Keyed state is kept on the executors' disks, not in their memory.
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+PARSED_SCHEMA = T.StructType([f for f in landed.classify_schema().fields if f.name in landed.PARSED_COLUMNS])
 
 def _start(stream, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     writer = stream.option("checkpointLocation", checkpoint)
@@ -39,18 +40,10 @@ def _check_fresh(spark: SparkSession, checkpoint: str, *folders: str) -> None:
     """Refuse a new checkpoint over folders that hold batches: their numbers would start again and be skipped."""
     if not path_exists(spark, f"{checkpoint}/metadata"):
         for folder in folders:
-            if path_exists(spark, f"{folder}/{_BATCH}=0"):
+            if path_exists(spark, f"{folder}/{BATCH}=0"):
                 raise ValueError(f"{folder} holds batches of another checkpoint than {checkpoint}")
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder; a finished folder is never written twice."""
-    target = f"{folder}/{_BATCH}={batch_id}"
-    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
-        return
-    df.write.mode("overwrite").parquet(target)
-
-
 # Files taken per micro-batch: large enough that a batch keeps a cluster busy.
 FILES_PER_BATCH = 200
 # No file is ever too old to be read: late deliveries keep their own time stamps.
@@ -80,45 +73,60 @@ def ingest_landed_files(spark: SparkSession, source: str, checkpoint: str, table
     _check_fresh(spark, checkpoint, table, quarantine)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        classified = landed.classify(landed.number_lines(batch, root))
-        _write_batch(landed.accepted_rows(classified), table, batch_id)
-        _write_batch(landed.rejected_lines(classified), quarantine, batch_id)
+        # both outcomes come from one pass over the files
+        classified = landed.classify(landed.number_lines(batch, root)).persist()
+        write_batch(landed.accepted_rows(classified), table, batch_id)
+        write_batch(landed.rejected_lines(classified), quarantine, batch_id)
+        classified.unpersist()
 
     return _start(landed.with_file_metadata(text).writeStream.foreachBatch(load), checkpoint, trigger_once)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*landed.PARSED_COLUMNS)
+    return read_batches(spark, table, PARSED_SCHEMA).select(*landed.PARSED_COLUMNS)
+
+
+def merge_ingested(spark: SparkSession, table: str, target_bytes: int = 128 << 20) -> None:
+    """Merge the small files that ``ingest_landed_files`` left in ``table``."""
+    merge_batches(spark, table, PARSED_SCHEMA, target_bytes=target_bytes)
 
 
 # --- observations into a year/month partitioned table ------------------------------------
 
+BY_MONTH_SCHEMA = T.StructType([*OBSERVATIONS_SCHEMA.fields, T.StructField("year", T.StringType()),
+                                T.StructField("month", T.StringType())])
+
+
 def append_partitioned(spark: SparkSession, source: str, checkpoint: str, table: str, quarantine: str,
-                       trigger_once: bool = True,
-                       files_per_batch: int = FILES_PER_BATCH) -> tuple[StreamingQuery, StreamingQuery]:
+                       trigger_once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Append streamed rows with a real day into year/month partitions; quarantine the rest.
 
-    Both outputs are file sinks, whose commit logs give exactly-once
-    appends across restarts.
+    Each micro-batch writes both under its number, once across restarts.
     """
     stream = observation_stream(spark, source, files_per_batch)
     day = report_day(stream)
-    dated = (stream.withColumn("day", day).where(F.col("day").isNotNull())
-                   .withColumn("year", year_label(F.col("day")))
-                   .withColumn("month", month_of_year(F.col("day"))).drop("day"))
-    undated = stream.where(day.isNull())
-    rows = _start(dated.writeStream.format("parquet").option("path", table).partitionBy("year", "month"),
-                  f"{checkpoint}/rows", trigger_once)
-    rejects = _start(undated.writeStream.format("parquet").option("path", quarantine),
-                     f"{checkpoint}/quarantine", trigger_once)
-    return rows, rejects
+    _check_fresh(spark, checkpoint, table, quarantine)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.where(day.isNotNull()).withColumns({"year": year_label(day), "month": month_of_year(day)})
+        write_batch(dated, table, batch_id, partitions=["year", "month"])
+        write_batch(batch.where(day.isNull()), quarantine, batch_id)
+
+    return _start(stream.writeStream.foreachBatch(load), checkpoint, trigger_once)
+
+
+def read_by_month(spark: SparkSession, table: str) -> DataFrame:
+    """All appended rows; filters on year and month read those partitions only."""
+    return read_batches(spark, table, BY_MONTH_SCHEMA).drop(BATCH)
 
 
 def read_partition_counts(spark: SparkSession, table: str) -> DataFrame:
-    schema = T.StructType([*OBSERVATIONS_SCHEMA.fields, T.StructField("year", T.StringType()),
-                           T.StructField("month", T.StringType())])
-    return (spark.read.schema(schema).parquet(table)
-                 .groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows")))
+    return read_by_month(spark, table).groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def merge_by_month(spark: SparkSession, table: str, target_bytes: int = 128 << 20) -> None:
+    """Merge the small files that ``append_partitioned`` left in each month of ``table``."""
+    merge_batches(spark, table, BY_MONTH_SCHEMA, partitions=["year", "month"], target_bytes=target_bytes)
 
 
 # --- running continent totals -------------------------------------------------------------
@@ -136,23 +144,15 @@ def continent_totals(spark: SparkSession, source: str, checkpoint: str, output:
                    F.sum("new_recovered").alias("total_recovered")))
     _check_fresh(spark, checkpoint, output)
     return _start(totals.writeStream.outputMode("complete")
-                  .foreachBatch(lambda df, bid: _write_batch(df, output, bid)), checkpoint, trigger_once)
+                  .foreachBatch(lambda df, bid: write_batch(df, output, bid)), checkpoint, trigger_once)
 
 
 def latest_batch_folder(spark: SparkSession, output: str) -> str:
     """The newest finished micro-batch folder under ``output``, found by listing folder names only."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(output)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{_BATCH}="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(int(name.split("=", 1)[1]))
+    done = finished_batches(spark, output)
     if not done:
         raise FileNotFoundError(f"no finished micro-batch under {output}")
-    return f"{output}/{_BATCH}={max(done)}"
+    return f"{output}/{BATCH}={done[-1]}"
 
 
 def read_latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
@@ -180,7 +180,7 @@ def daily_world_cases(spark: SparkSession, source: str, checkpoint: str, output:
                .agg(F.sum("new_cases").alias("daily_cases"), F.count(F.lit(1)).alias("n_rows")))
     _check_fresh(spark, checkpoint, output)
     return _start(per_day.writeStream.outputMode("complete")
-                  .foreachBatch(lambda df, bid: _write_batch(df, output, bid)), checkpoint, trigger_once)
+                  .foreachBatch(lambda df, bid: write_batch(df, output, bid)), checkpoint, trigger_once)
 
 
 def read_daily_world_cases(spark: SparkSession, output: str) -> DataFrame:
@@ -195,33 +195,85 @@ def read_dropped_late_rows(spark: SparkSession, output: str) -> DataFrame:
 
 # --- per-country daily and cumulative cases -------------------------------------------------
 
-def country_daily_cases(spark: SparkSession, source: str, checkpoint: str, output: str,
-                        trigger_once: bool = True,
-                        files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-    """Per (country, day) case sums, late rows included; each batch writes the days it changed.
+RUNNING_SCHEMA = T.StructType([T.StructField("country", T.StringType()), T.StructField("date", T.DateType()),
+                               T.StructField("daily_cases", T.LongType()), T.StructField("cumulative_cases", T.LongType())])
+
 
-    The state is one row per country and day. Cumulative values are derived
-    when reading, so a late row updates its day and every later cumulative
-    value of its country.
+def _partial_sums(batches):
+    """Per batch of rows one row a country and day, so a country that reports a lot sends little to its task."""
+    import pyarrow as pa
+
+    for batch in batches:
+        sums = pa.table(batch).group_by(["country", "date"]).aggregate([("new_cases", "sum")])
+        yield from sums.select(["country", "date", "new_cases_sum"]).to_batches()
+
+
+class RunningCases(StatefulProcessor):
+    """Keeps each country's cases per day, and sends out every day whose daily or running total has changed."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        # one entry a calendar day: days since 1970, and the day's sum, null while no report had a value
+        self.days = handle.getValueState("days", "days array<int>, cases array<bigint>")
+
+    def handleInputRows(self, key, rows, timer_values):
+        import pandas as pd
+
+        known = dict(zip(*self.days.get())) if self.days.exists() else {}
+        first = None
+        for batch in rows:
+            for date, cases in zip(batch["date"], batch["new_cases"]):
+                day = (pd.Timestamp(date) - pd.Timestamp(0)).days
+                old = known.get(day)
+                known[day] = old if pd.isna(cases) else int(cases) + (old or 0)
+                first = day if first is None else min(first, day)
+        days = sorted(known)
+        self.days.update((days, [known[d] for d in days]))
+        total, out = None, []
+        for day in days:
+            if known[day] is not None:
+                total = known[day] + (total or 0)
+            if day >= first:
+                out.append((key[0], (pd.Timestamp(0) + pd.Timedelta(days=day)).date(), known[day], total))
+        changed = pd.DataFrame(out, columns=RUNNING_SCHEMA.fieldNames())
+        yield changed.astype({"daily_cases": "Int64", "cumulative_cases": "Int64"})
+
+    def close(self) -> None:
+        pass
+
+
+def country_running_cases(spark: SparkSession, source: str, checkpoint: str, output: str, trigger_once: bool = True,
+                          files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    """Daily and cumulative cases per country, late rows included; each batch writes the days it changed.
+
+    The state holds one entry a country and calendar day. A late row changes
+    its day and every later cumulative value, which are all written again.
     """
     stream = observation_stream(spark, source, files_per_batch)
-    day = report_day(stream)
-    daily = (stream.where(F.col("country").isNotNull() & day.isNotNull())
-             .groupBy("country", day.alias("date"))
-             .agg(F.sum("new_cases").alias("daily_cases")))
+    dated = (stream.select("country", report_day(stream).alias("date"), "new_cases")
+             .where(F.col("country").isNotNull() & F.col("date").isNotNull()))
+    sums = dated.mapInArrow(_partial_sums, "country string, date date, new_cases bigint")
     _check_fresh(spark, checkpoint, output)
-    return _start(daily.writeStream.outputMode("update")
-                  .foreachBatch(lambda df, bid: _write_batch(df, output, bid)), checkpoint, trigger_once)
+    with session_conf(spark, spark__sql__streaming__stateStore__providerClass=ROCKS_DB):
+        running = sums.groupBy("country").transformWithStateInPandas(
+            RunningCases(), outputStructType=RUNNING_SCHEMA, outputMode="Update", timeMode="None")
+        return _start(running.writeStream.outputMode("update")
+                      .foreachBatch(lambda df, bid: write_batch(df, output, bid)), checkpoint, trigger_once)
+
+
+def _latest_values(updates: DataFrame) -> DataFrame:
+    """The values that the latest batch wrote for each country and day."""
+    latest = F.max_by(F.struct("daily_cases", "cumulative_cases"), BATCH).alias("latest")
+    return updates.groupBy("country", "date").agg(latest).select("country", "date", "latest.*")
 
 
 def read_running_cases(spark: SparkSession, output: str) -> DataFrame:
-    """Latest daily sum per (country, day), with the country's cumulative sum up to each day."""
-    updates = spark.read.parquet(output)
-    latest = (updates.groupBy("country", "date")
-                     .agg(F.max_by("daily_cases", _BATCH).alias("daily_cases")))
-    w = Window.partitionBy("country").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return latest.withColumn("cumulative_cases", F.sum("daily_cases").over(w))
+    """The current daily and cumulative cases of every country and day seen."""
+    return _latest_values(read_batches(spark, output, RUNNING_SCHEMA))
+
 
+def merge_running_cases(spark: SparkSession, output: str, target_bytes: int = 128 << 20) -> None:
+    """Merge the small files of ``country_running_cases``, leaving out values that later batches replaced."""
+    merge_batches(spark, output, RUNNING_SCHEMA, reduce=_latest_values, target_bytes=target_bytes)
 
 
 # Final states in DuckDB SQL over the stored tables: what each stream must

@@ -35,8 +35,8 @@ def _deliver_in_two_runs(spark, tables, start):
 
 def test_partition_append(spark, tables):
     def start(root, source):
-        return streams.append_partitioned(spark, source, f"{root}/ck", f"{root}/table", f"{root}/quarantine",
-                                          files_per_batch=1)
+        return [streams.append_partitioned(spark, source, f"{root}/ck", f"{root}/table", f"{root}/quarantine",
+                                           files_per_batch=1)]
 
     root = _deliver_in_two_runs(spark, tables, start)
     got = streams.read_partition_counts(spark, f"{root}/table").collect()
@@ -68,7 +68,7 @@ def test_daily_world_cases_and_late_side_count(spark, tables):
 
 def test_running_totals(spark, tables):
     def start(root, source):
-        return [streams.country_daily_cases(spark, source, f"{root}/ck", f"{root}/out", files_per_batch=1)]
+        return [streams.country_running_cases(spark, source, f"{root}/ck", f"{root}/out", files_per_batch=1)]
 
     root = _deliver_in_two_runs(spark, tables, start)
     got = streams.read_running_cases(spark, f"{root}/out").collect()
