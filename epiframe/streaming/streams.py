@@ -16,18 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from epiframe.functions import month_of_year, report_day, year_label
 from epiframe.functions.dates import DAYS_CTE
 from epiframe.schema import OBSERVATIONS_SCHEMA
-from epiframe.session import path_exists, session_conf
+from epiframe.session import path_exists
 from epiframe.sources import landed
 from epiframe.streaming.batches import BATCH, finished_batches, merge_batches, read_batches, write_batch
 
-# Keyed state is kept on the executors' disks, not in their memory.
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 PARSED_SCHEMA = T.StructType([f for f in landed.classify_schema().fields if f.name in landed.PARSED_COLUMNS])
 
 def _start(stream, checkpoint: str, trigger_once: bool) -> StreamingQuery:
@@ -208,37 +206,31 @@ def _partial_sums(batches):
         yield from sums.select(["country", "date", "new_cases_sum"]).to_batches()
 
 
-class RunningCases(StatefulProcessor):
-    """Keeps each country's cases per day, and sends out every day whose daily or running total has changed."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        # one entry a calendar day: days since 1970, and the day's sum, null while no report had a value
-        self.days = handle.getValueState("days", "days array<int>, cases array<bigint>")
-
-    def handleInputRows(self, key, rows, timer_values):
-        import pandas as pd
+def _changed_days(key, batches, state: GroupState):
+    """Add new sums to a country's state and yield every day whose daily or running total has changed.
 
-        known = dict(zip(*self.days.get())) if self.days.exists() else {}
-        first = None
-        for batch in rows:
-            for date, cases in zip(batch["date"], batch["new_cases"]):
-                day = (pd.Timestamp(date) - pd.Timestamp(0)).days
-                old = known.get(day)
-                known[day] = old if pd.isna(cases) else int(cases) + (old or 0)
-                first = day if first is None else min(first, day)
-        days = sorted(known)
-        self.days.update((days, [known[d] for d in days]))
-        total, out = None, []
-        for day in days:
-            if known[day] is not None:
-                total = known[day] + (total or 0)
-            if day >= first:
-                out.append((key[0], (pd.Timestamp(0) + pd.Timedelta(days=day)).date(), known[day], total))
-        changed = pd.DataFrame(out, columns=RUNNING_SCHEMA.fieldNames())
-        yield changed.astype({"daily_cases": "Int64", "cumulative_cases": "Int64"})
+    The state has one entry a calendar day: days since 1970, and the day's sum, null while no report had a value.
+    """
+    import pandas as pd
 
-    def close(self) -> None:
-        pass
+    known = dict(zip(*state.get)) if state.exists else {}
+    first = None
+    for batch in batches:
+        for date, cases in zip(batch["date"], batch["new_cases"]):
+            day = (pd.Timestamp(date) - pd.Timestamp(0)).days
+            old = known.get(day)
+            known[day] = old if pd.isna(cases) else int(cases) + (old or 0)
+            first = day if first is None else min(first, day)
+    days = sorted(known)
+    state.update((days, [known[d] for d in days]))
+    total, out = None, []
+    for day in days:
+        if known[day] is not None:
+            total = known[day] + (total or 0)
+        if day >= first:
+            out.append((key[0], (pd.Timestamp(0) + pd.Timedelta(days=day)).date(), known[day], total))
+    changed = pd.DataFrame(out, columns=RUNNING_SCHEMA.fieldNames())
+    yield changed.astype({"daily_cases": "Int64", "cumulative_cases": "Int64"})
 
 
 def country_running_cases(spark: SparkSession, source: str, checkpoint: str, output: str, trigger_once: bool = True,
@@ -253,11 +245,10 @@ def country_running_cases(spark: SparkSession, source: str, checkpoint: str, out
              .where(F.col("country").isNotNull() & F.col("date").isNotNull()))
     sums = dated.mapInArrow(_partial_sums, "country string, date date, new_cases bigint")
     _check_fresh(spark, checkpoint, output)
-    with session_conf(spark, spark__sql__streaming__stateStore__providerClass=ROCKS_DB):
-        running = sums.groupBy("country").transformWithStateInPandas(
-            RunningCases(), outputStructType=RUNNING_SCHEMA, outputMode="Update", timeMode="None")
-        return _start(running.writeStream.outputMode("update")
-                      .foreachBatch(lambda df, bid: write_batch(df, output, bid)), checkpoint, trigger_once)
+    running = sums.groupBy("country").applyInPandasWithState(
+        _changed_days, RUNNING_SCHEMA, "days array<int>, cases array<bigint>", "update", GroupStateTimeout.NoTimeout)
+    return _start(running.writeStream.outputMode("update")
+                  .foreachBatch(lambda df, bid: write_batch(df, output, bid)), checkpoint, trigger_once)
 
 
 def _latest_values(updates: DataFrame) -> DataFrame:
