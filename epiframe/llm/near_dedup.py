@@ -38,6 +38,8 @@ BATCH = 32
 SEEDS = np.random.default_rng(5).integers(1, 2 ** 63, 256, dtype=np.uint64) | np.uint64(1)
 #: Texts of one bucket that a task compares with each other at a time.
 GROUP_TEXTS = 4000
+#: Pairs of them that it holds in memory at once.
+PAIRS_AT_ONCE = 32_768
 
 
 def shingle_set(hashes: np.ndarray, words: int) -> np.ndarray:
@@ -143,8 +145,9 @@ def _likely_across(open_: DataFrame, signed: DataFrame, threshold: float, miss:
         values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(n, -1)
         label, own = table.column("label").to_numpy(), table.column("part").to_numpy()
         left, right = [], []
-        for at in range(0, n, 64):
-            rows = slice(at, at + 64)
+        step = max(1, PAIRS_AT_ONCE // n)
+        for at in range(0, n, step):
+            rows = slice(at, at + step)
             fits = (label[rows, None] != label) & (np.arange(n)[rows, None] < np.arange(n))
             if apart:
                 fits &= own[rows, None] != own
@@ -169,32 +172,53 @@ def _likely_across(open_: DataFrame, signed: DataFrame, threshold: float, miss:
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
 
 
+def _packed_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Columns doc and text, compressed, of the documents in ``wanted`` and few others; repeated rows once.
+
+    Packing in tasks of its own also keeps later joins from moving before the filter.
+    """
+    def pack(batches):
+        import pyarrow as pa
+        import zstandard
+
+        packer = zstandard.ZstdCompressor()
+        for batch in text_slices(batches, "text", 1_000_000):
+            packed = pa.array([packer.compress((t.as_py() or "").encode()) for t in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("_hash"), packed], names=["_id", "_hash", "text"])
+
+    texts = keyed(docs, "text").select("_id", "_hash", F.col("text").cast("string").alias("text"))
+    return (probably_in(texts, F.struct("_id", "_hash"), wanted).mapInArrow(pack, "_id bigint, _hash bigint, text binary")
+            .select(F.struct("_id", "_hash").alias("doc"), "text").dropDuplicates(["doc"]))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets overlap in at least ``percent`` of their union."""
     def check(batches):
         import pyarrow as pa
+        import zstandard
+
+        unpack = zstandard.ZstdDecompressor().decompress
+
+        def shingles(packed: bytes) -> np.ndarray:
+            text = pa.array([unpack(packed)], pa.binary())
+            return shingle_set(split_words(text, lower=True).hashes, shingle_words)
 
         last, one = None, None
         for batch in batches:
-            for part in text_slices([batch], "tb", 1_000_000):
-                left, right = part.column("ta").to_pylist(), split_words(part.column("tb"), lower=True)
-                keep = []
-                for k, text in enumerate(left):
-                    if text != last:
-                        last = text
-                        one = shingle_set(split_words(pa.array([text], pa.string()), lower=True).hashes, shingle_words)
-                    two = shingle_set(right.hashes[right.of(k)], shingle_words)
-                    both = len(np.intersect1d(one, two, assume_unique=True))
-                    keep.append(100 * both >= percent * (len(one) + len(two) - both))
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    texts = keyed(docs, "text").select(F.struct("_id", "_hash").alias("doc"), F.col("text").cast("string").alias("text"))
+            keep = []
+            for left, right in zip(batch.column("ta"), batch.column("tb")):
+                left = left.as_py()
+                if left != last:
+                    last, one = left, shingles(left)
+                two = shingles(right.as_py())
+                both = len(np.intersect1d(one, two, assume_unique=True))
+                keep.append(100 * both >= percent * (len(one) + len(two) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    texts = _packed_texts(docs, _ends(pairs))
     kind = "struct<_id:bigint,_hash:bigint>"
-    texts = probably_in(texts, F.col("doc"), _ends(pairs)).join(_ends(pairs).distinct(), "doc", "left_semi")
-    # a repeated row has its key several times
-    one = texts.dropDuplicates(["doc"])
-    return (pairs.join(one.select(F.col("doc").alias("b"), F.col("text").alias("tb")), "b")
-            .join(one.select(F.col("doc").alias("a"), F.col("text").alias("ta")), "a")
+    return (pairs.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("tb")), "b")
+            .join(texts.select(F.col("doc").alias("a"), F.col("text").alias("ta")), "a")
             .sortWithinPartitions("a").select("a", "b", "ta", "tb").mapInArrow(check, f"a {kind}, b {kind}"))
 
 
