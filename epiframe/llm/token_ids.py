@@ -3,8 +3,8 @@
 The vocabularies are byte-pair encodings, which ``tiktoken`` applies several
 times faster than ``tokenizers`` does and with the same ids. A vocabulary that
 marks the ends of words gets the mark as a zero byte after each word. Texts
-that such a mark or a language's own case rules could confuse go through
-``tokenizers`` itself.
+that hold the name of an added token, or that such a mark or a language's own
+case rules could confuse, go through ``tokenizers`` itself.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ MARK = "\0"
 SPACED_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 ASCII_WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+"
-UNUSUAL = re.compile("[\0Σİ]|<\\|")
+UNUSUAL = re.compile("[\0Σİ]")
 
 
 def tokenizer_file(name: str) -> str:
@@ -38,7 +38,7 @@ def _byte_names() -> dict[str, int]:
 
 
 class TextEncoder:
-    """Encodes whole texts without adding special tokens; their names in a text are ordinary text."""
+    """Encodes whole texts as ``tokenizers`` does without adding special tokens; their names in a text get their ids."""
 
     def __init__(self, path: str):
         import regex
@@ -48,9 +48,10 @@ class TextEncoder:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         suffix, names = spec["model"].get("end_of_word_suffix") or "", _byte_names()
         special = {t["content"] for t in spec["added_tokens"]}
+        # names are looked for in any case, since a vocabulary may lower it first
+        self.named = re.compile("|".join(map(re.escape, sorted(special))) or r"(?!)", re.IGNORECASE)
         ranks = {}
         for token, i in spec["model"]["vocab"].items():
             if token not in special:
@@ -68,10 +69,10 @@ class TextEncoder:
         return [np.array(self._ids(t) if t else [], self.dtype) for t in texts]
 
     def _ids(self, text: str) -> list[int]:
+        if self.named.search(text) or self.marks_words and UNUSUAL.search(text):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
         if not self.marks_words:
             return self.merger.encode_ordinary(text)
-        if UNUSUAL.search(text):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
         if text.isascii():
             words = self.ascii_pieces.findall(text.lower())
         else:

@@ -13,6 +13,7 @@ import textwrap
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from epiframe.llm import (
     backoff_lm, grammar_store, hamming_search, licences, line_dedup, line_quality, mixing, near_dedup, packing,
@@ -123,7 +124,7 @@ def test_token_store(spark, docs, rows, empty):
     path, name = run_dir(spark, "test-store"), tokenizer_file("word_bpe_49k.json")
     grammar_store.write_store(docs, path, name)
     got = sorted(grammar_store.read_store(spark, path).collect(), key=lambda r: r["start"])
-    plain = TextEncoder(name).tokenizer
+    plain = Tokenizer.from_file(name)
     want = collections.Counter((r[0], tuple([*plain.encode(r[1] or "", add_special_tokens=False).ids, END_ID])) for r in rows)
     assert collections.Counter((r["doc_id"], tuple(np.frombuffer(r["ids"], "<u4").tolist())) for r in got) == want
     assert [r["start"] for r in got] == np.cumsum([0] + [r["n_tokens"] for r in got])[:-1].tolist()
@@ -135,10 +136,18 @@ def test_token_store(spark, docs, rows, empty):
     assert grammar_store.read_store(spark, nothing).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_equal_those_of_the_tokenizers_library(rows, name):
+    path = tokenizer_file(name)
+    texts = [r[1] or "" for r in rows] + ["a <|endoftext|> b", "<|ENDOFTEXT|>x<|startoftext|>", "<|", "x<|endoftext|", " <|endoftext|>\n", "I'LL it's 12 ①²"]
+    fresh, own = Tokenizer.from_file(path), TextEncoder(path)
+    assert [ids.tolist() for ids in own.encode(texts)] == [fresh.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing(docs, rows, empty):
     name = tokenizer_file("byte_bpe_50k.json")
     pieces = packing.pack(docs, name, sequence_tokens=64, sequences_per_window=4).collect()
-    plain = TextEncoder(name).tokenizer
+    plain = Tokenizer.from_file(name)
     want = sum(len(plain.encode(r[1] or "", add_special_tokens=False).ids) + 1 for r in rows)
     assert sum(p["length"] for p in pieces) == want
     sequences = collections.defaultdict(list)
