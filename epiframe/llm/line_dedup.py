@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.llm.line_quality import bind
+from epiframe.llm.line_quality import bind, strip_ascii
 from epiframe.llm.rows import keyed
 
 PAIR = 2
@@ -32,7 +32,7 @@ def _runs(text: Column, run_lines: int, long_line_words: int) -> Column:
     """Fingerprints of a text, each with the runs around it: array of (print, runs of (lines, run))."""
     reach = run_lines - PAIR + 1
     lines = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"),
-                                 lambda l, i: F.struct(F.trim(l).alias("l"), i.alias("i"))),
+                                 lambda l, i: F.struct(strip_ascii(l).alias("l"), i.alias("i"))),
                      lambda x: x["l"].rlike(r"[^ \t-\r]"))
     hashed = F.transform(lines, lambda x: F.struct(
         F.xxhash64(x["l"]).alias("h"), x["i"].alias("i"),

@@ -36,6 +36,11 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 
 
+def strip_ascii(line: Column) -> Column:
+    """The line without white space at its ends, carriage returns included."""
+    return F.btrim(line, F.lit(" \t\n\x0b\f\r"))
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, in order; none for null."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), lambda w: w != "")
@@ -81,7 +86,7 @@ def clean_lines(text: Column) -> Column:
     """The text without its failing lines; blank lines stay where they are."""
     return F.array_join(
         F.filter(F.split(F.coalesce(text, F.lit("")), "\n"),
-                 lambda l: (F.trim(l) == "") | ~line_fails(l)), "\n")
+                 lambda l: (strip_ascii(l) == "") | ~line_fails(l)), "\n")
 
 
 def _covered(positions: Column, width: int) -> Column:

@@ -201,6 +201,16 @@ def test_two_lines_with_many_words_are_a_run(spark):
     assert got[1]["text"] == texts[1].replace(passage + "\n", "")
 
 
+def test_line_ends_make_no_difference(spark):
+    rng = random.Random(6)
+    lines = [sentence(rng, 12) for _ in range(3)]
+    texts = ["\n".join(lines), sentence(rng, 12) + "\n" + " \r\n".join(lines) + "\t\r", "One good line stands here.\r\n\r\nAnother one follows it.\r"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["row"]["doc_id"]: r["n_removed"] for r in line_dedup.delete_repeats(table).collect()}
+    assert got == {0: 0, 1: 3, 2: 0}
+    assert table.filter("doc_id = 2").select(line_quality.clean_lines(F.col("text"))).first()[0] == texts[2]
+
+
 def test_line_rules(docs, rows, empty):
     for r in line_quality.judge(docs).collect():
         text, q = r["row"]["text"] or "", r["quality"]
