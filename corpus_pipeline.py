@@ -28,8 +28,8 @@ def line_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """Documents without runs of lines that stand earlier; those left without any word go."""
     cleaned = line_dedup.delete_repeats(docs)
     left = cleaned.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
-    return left.select("row.*", F.col("text").alias("_left")).withColumn("text", F.col("_left")).withColumn(
-        "n_chars", F.length("text").cast("bigint")).drop("_left")
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
+    return left.select(row.alias("row")).select("row.*")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
