@@ -208,6 +208,10 @@ def seven_day_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate.seven_day_averages(_daily_counts(spark, tables_dir))
 
 
+def flag_suspect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return curate.suspect_counts(_daily_counts(spark, tables_dir), factor=10)
+
+
 def conformed_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate.conformed_running_totals(observations(spark, tables_dir),
                                            read_table(spark, tables_dir, "geography"))

@@ -90,6 +90,15 @@ def test_averages_run_over_calendar_days(spark):
         assert got[day(n)] == (pytest.approx(now), None if change is None else pytest.approx(change))
 
 
+def test_suspect_counts(spark):
+    cases = {0: 10, 5: 20, 6: 301, 7: 30, 14: None, 21: 40, 40: -1, 41: 500}  # the day 6 is over ten times the median of 10, 20, 30
+    daily = spark.createDataFrame([(1, "Velm", day(n), c, 0, None) for n, c in cases.items()],
+                                  "country_id long, country string, date date, new_cases long, new_deaths long, new_recovered long")
+    got = curate.suspect_counts(daily).collect()
+    assert sorted((r.date, r.measure, r.value, r.typical, r.reason) for r in got) == [
+        (day(6), "new_cases", 301, 20.0, "high"), (day(40), "new_cases", -1, 500.0, "negative")]
+
+
 def test_feeds_of_any_shape_are_read(spark, geography):
     root = run_dir(spark, "feeds")
 
@@ -122,6 +131,7 @@ CASES = {
     "curate_daily_counts": (jobs.curate_daily_counts, curate.CURATE_DAILY_COUNTS_SQL),
     "report_revision_history": (jobs.report_revision_history, curate.REPORT_REVISION_HISTORY_SQL),
     "seven_day_averages": (jobs.seven_day_averages, curate.SEVEN_DAY_AVERAGES_SQL),
+    "flag_suspect_counts": (jobs.flag_suspect_counts, curate.FLAG_SUSPECT_COUNTS_SQL),
     "conformed_running_totals": (jobs.conformed_running_totals, curate.CONFORMED_RUNNING_TOTALS_SQL),
     "partition_storage_skew": (jobs.partition_storage_skew, storage.PARTITION_STORAGE_SKEW_SQL),
 }
