@@ -1,16 +1,18 @@
 """Score texts with a word model learned from the same corpus.
 
-The model is a weighted automaton. Its states are the words seen in training;
-an arc from state h over word w carries the smoothed probability of w after h,
-and where there is no such arc a failure arc leads to the start state at a
-price, where every word has an arc. Reading a text from left to right moves from
-state to state and adds up the logarithms. Since a state is the last word read,
-all steps of a block of texts are looked up together.
+The model is a weighted backoff automaton. Its states are the contexts seen in
+training: one word, or two words in a row. An arc from a state over a word
+carries the smoothed probability of a continuation that was seen there and leads
+to the longest context that the text then ends in. For any other word, a failure
+arc leads to the context without its first word, at the price of the probability
+that the state keeps for unseen words. The root has an arc for every word. One
+pass over a text carries the state along and adds up the logarithms.
 
 The whole automaton would not fit any one machine. Texts are stored in blocks;
-each block asks for the counts of just the words and word pairs it holds, in
+each block asks for the counts of just the words, pairs and triples it holds, in
 sorted runs that go to one task per range of hashes. That task adds up what all
-blocks report and answers each in its own order. A frequent word is reported
+blocks report and answers each in its own order. From the answers a block builds
+the part of the automaton that its texts can reach. A frequent word is reported
 once per block, however often it occurs.
 
 Null and empty texts consist of the end mark alone. Repeated rows count each
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,6 +37,7 @@ BLOCK_BYTES = 6_000_000
 #: Bytes of text for each range of hashes, so that one range's counts fit a task.
 RANGE_BYTES = 50_000_000
 END = np.uint64(1)
+WIDE = np.uint64(2 ** 64 - 2 ** 8)
 FLOOR = 0.1
 
 
@@ -51,20 +55,94 @@ def _tokens(texts) -> tuple[np.ndarray, np.ndarray]:
     return out, words.first + np.arange(docs + 1)
 
 
-def _steps(tokens: np.ndarray) -> np.ndarray:
-    """Hash of each token with the one before it; a text starts in the state after an end mark."""
-    before = np.concatenate([[END], tokens[:-1]])
-    return mix(before * np.uint64(3) + mix(tokens))
+@dataclass
+class Grams:
+    """Distinct n-grams of a block: their hashes in ascending order, a place where each ends, and which one ends at each place."""
 
+    keys: np.ndarray
+    at: np.ndarray
+    of: np.ndarray
 
-def _pack_keys(keys: np.ndarray) -> bytes:
-    """Ascending keys as their gaps, byte by byte, so that the gaps' empty high bytes compress away."""
-    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
+def _grams(tokens: np.ndarray, first: np.ndarray) -> tuple[Grams, Grams, Grams, np.ndarray]:
+    """Words, pairs and triples, and the places where triples end.
 
-def _unpack_keys(packed: bytes) -> np.ndarray:
-    gaps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
-    return np.cumsum(gaps, dtype=np.uint64)
+    The end mark before a text is its first context, so a text's first word ends a pair but no triple.
+    Pairs and triples go by 56 bits of their hashes, which keeps what blocks send small.
+    """
+    pairs = mix(np.roll(tokens, 1) * np.uint64(3) + mix(tokens)) & WIDE
+    inside = np.ones(len(tokens), bool)
+    inside[first[:-1]] = False
+    places = np.flatnonzero(inside)
+    triples = mix(pairs[places - 1] * np.uint64(5) + mix(tokens[places])) & WIDE
+    words, pairs, triples = (Grams(*np.unique(h, return_index=True, return_inverse=True)) for h in (tokens, pairs, triples))
+    triples.at = places[triples.at]
+    return words, pairs, triples, places
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers byte by byte, so that their empty high bytes compress away."""
+    import zstandard
+
+    return zstandard.ZstdCompressor(level=1).compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    import zstandard
+
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
+
+
+class Automaton:
+    """The states and arcs that the texts of one block can reach.
+
+    State 0 is the root; the block's words follow, then its pairs. ``counts``
+    holds how often its words, pairs and triples occur in training. A context
+    seen c times gives a word seen there n times the probability
+    (n + strength * p) / (c + strength), p being the word's probability in the
+    shorter context; that leaves strength / (c + strength) for the failure arc.
+    """
+
+    def __init__(self, words: Grams, pairs: Grams, triples: Grams, counts: list[np.ndarray], alone: np.ndarray, strength: float):
+        one, two, three = counts
+        self.n = n = len(words.keys)
+        last, before = words.of[pairs.at], words.of[pairs.at - 1]
+        after_pair = (two + strength * alone[last]) / (one[before] + strength)
+        longer, shorter = pairs.of[triples.at - 1], pairs.of[triples.at]
+        after_triple = (three + strength * after_pair[shorter]) / (two[longer] + strength)
+        end = np.searchsorted(words.keys, END)
+        home = np.where(one > 0, np.arange(1, n + 1), 0)
+        # after its end mark, a text's last context is the next text's first one
+        reached = np.where(last == end, home[end], 1 + n + np.arange(len(last)))
+        seen, known = np.flatnonzero(two), np.flatnonzero(three)
+        arcs = np.concatenate([(1 + before[seen]) * n + last[seen], (1 + n + longer[known]) * n + last[shorter[known]]])
+        self.arcs = dict(zip(arcs.tolist(), range(len(arcs))))
+        self.weight = np.log10(np.concatenate([after_pair[seen], after_triple[known]])).tolist()
+        self.target = np.concatenate([reached[seen], reached[shorter[known]]]).tolist()
+        self.failure = np.concatenate([np.zeros(n + 1, np.int64), 1 + last]).tolist()
+        self.price = np.log10(strength / (np.concatenate([[0], one, two]) + strength)).tolist()
+        self.alone, self.home, self.start = np.log10(alone).tolist(), home.tolist(), int(home[end])
+
+    def read(self, words: list[int]) -> list[float]:
+        """The log10 probability of each word of texts in a row, each closed by an end mark."""
+        arcs, weight, target, failure, price, n = self.arcs, self.weight, self.target, self.failure, self.price, self.n
+        state, out = self.start, []
+        for word in words:
+            total = 0.0
+            while state:
+                arc = arcs.get(state * n + word)
+                if arc is not None:
+                    total += weight[arc]
+                    state = target[arc]
+                    break
+                total += price[state]
+                state = failure[state]
+            else:
+                total += self.alone[word]
+                state = self.home[word]
+            out.append(total)
+        return out
 
 
 def _store(docs: DataFrame, path: str) -> None:
@@ -116,15 +194,15 @@ def _answer(table):
     """Add up the counts that blocks report for one range, and give each block the totals in its order."""
     import pyarrow as pa
 
-    keys = [_unpack_keys(k) for k in table.column("keys").to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, "<u4") for c in table.column("counts").to_pylist()])
+    keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in table.column("keys").to_pylist()]
+    counts = np.concatenate([_unpack(c) for c in table.column("counts").to_pylist()])
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, counts, len(distinct)).astype("<i8")
+    totals = np.bincount(place, counts, len(distinct)).astype(np.int64)
     ends = np.cumsum([len(k) for k in keys])
-    answers = [totals[p].astype("<i8").tobytes() for p in np.split(place, ends[:-1])]
+    answers = [_pack(totals[p]) for p in np.split(place, ends[:-1])]
     n = len(keys)
     once = lambda v: pa.array([int(v)] + [0] * (n - 1), pa.int64())
-    return pa.table({"block": table.column("block"), "span": table.column("span"), "words": table.column("words"),
+    return pa.table({"block": table.column("block"), "span": table.column("span"), "length": table.column("length"),
                      "totals": pa.array(answers, pa.binary()), "n_known": once((totals > 0).sum()), "n_seen": once(totals.sum())})
 
 
@@ -132,8 +210,8 @@ def score_texts(docs: DataFrame, strength: float = 200.0) -> DataFrame:
     """Per row: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     ``base_score`` is the text's log10 probability from word frequencies alone,
-    ``score`` the automaton's. ``strength`` is how many observations of a state
-    weigh as much as the word frequencies do.
+    ``score`` the automaton's. ``strength`` is how many observations of a context
+    weigh as much as what the shorter context says.
     """
     spark = docs.sparkSession
     path = run_dir(spark, "language-model")
@@ -150,52 +228,48 @@ def score_texts(docs: DataFrame, strength: float = 200.0) -> DataFrame:
 
         for batch, b, ids, tokens, first in _blocks(batches):
             learned = np.repeat([not held_out(i) for i in ids], np.diff(first))
-            for words, hashes in ((True, tokens), (False, _steps(tokens))):
-                keys, place = np.unique(hashes, return_inverse=True)
-                counts = np.bincount(place, learned, len(keys)).astype("<u4")
-                span = spans(keys)
+            *found, places = _grams(tokens, first)
+            for length, grams in enumerate(found, 1):
+                if not len(grams.keys):
+                    continue
+                counts = np.bincount(grams.of, learned[places] if length == 3 else learned, len(grams.keys))
+                span = spans(grams.keys)
                 cuts = np.flatnonzero(np.diff(span, prepend=-1))
-                ends = [*cuts[1:], len(keys)]
+                runs = [slice(i, j) for i, j in zip(cuts, [*cuts[1:], len(span)])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([batch.column("block")[b].as_py()] * len(cuts), pa.int64()), pa.array(span[cuts]),
-                     pa.array([words] * len(cuts)), pa.array([_pack_keys(keys[i:j]) for i, j in zip(cuts, ends)]),
-                     pa.array([counts[i:j].tobytes() for i, j in zip(cuts, ends)])],
-                    names=["block", "span", "words", "keys", "counts"])
+                     pa.array([length] * len(cuts), pa.int32()),
+                     pa.array([_pack(np.diff(grams.keys[r], prepend=np.uint64(0))) for r in runs]),
+                     pa.array([_pack(counts[r]) for r in runs])],
+                    names=["block", "span", "length", "keys", "counts"])
 
     asked = blocks.select("block", "doc_ids", "sizes", "body").mapInArrow(
-        ask, "block bigint, span bigint, words boolean, keys binary, counts binary")
-    (asked.groupBy("span", "words").applyInArrow(
-        _answer, "block bigint, span bigint, words boolean, totals binary, n_known bigint, n_seen bigint")
+        ask, "block bigint, span bigint, length int, keys binary, counts binary")
+    (asked.groupBy("span", "length").applyInArrow(
+        _answer, "block bigint, span bigint, length int, totals binary, n_known bigint, n_seen bigint")
      .write.option("compression", "zstd").parquet(f"{path}/counts"))
     counts = spark.read.parquet(f"{path}/counts")
-    seen = counts.filter("words").agg(F.sum("n_known"), F.sum("n_seen")).first()
+    seen = counts.filter("length = 1").agg(F.sum("n_known"), F.sum("n_seen")).first()
     n_known_words, n_trained = seen[0] or 0, seen[1] or 0
 
     def read(batches):
         import pyarrow as pa
 
         for batch, b, ids, tokens, first in _blocks(batches):
-            runs = sorted(batch.column("runs")[b].as_py(), key=lambda r: r["span"])
-
-            def totals(hashes: np.ndarray, words: bool) -> np.ndarray:
-                known = np.frombuffer(b"".join(r["totals"] for r in runs if r["words"] == words), "<i8")
-                return known[np.unique(hashes, return_inverse=True)[1]]
-
-            count = totals(tokens, True)
-            alone = (count + FLOOR) / (n_trained + FLOOR * (n_known_words + 1))
-            state = np.empty_like(count)
-            state[1:] = count[:-1]
-            # every text ends in the state that the next one starts from
-            state[first[:-1]] = count[-1]
-            arc = (totals(_steps(tokens), False) + strength * alone) / (state + strength)
+            runs = sorted(batch.column("runs")[b].as_py(), key=lambda r: (r["length"], r["span"]))
+            totals = [np.concatenate([np.zeros(0, np.int64)] + [_unpack(r["totals"]).astype(np.int64) for r in runs if r["length"] == k])
+                      for k in (1, 2, 3)]
+            words, pairs, triples, _ = _grams(tokens, first)
+            alone = (totals[0] + FLOOR) / (n_trained + FLOOR * (n_known_words + 1))
+            scores = Automaton(words, pairs, triples, totals, alone, strength).read(words.of.tolist())
             add = lambda x: pa.array(np.add.reduceat(x, first[:-1]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([held_out(i) for i in ids]), pa.array(np.diff(first)),
-                 add((count > 0).astype(np.int64)), pa.array(np.full(len(ids), n_trained, np.int64)),
-                 add(np.log10(alone)), add(np.log10(arc))],
+                 add((totals[0] > 0)[words.of].astype(np.int64)), pa.array(np.full(len(ids), n_trained, np.int64)),
+                 add(np.log10(alone)[words.of]), add(np.array(scores))],
                 names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    runs = counts.groupBy("block").agg(F.collect_list(F.struct("span", "words", "totals")).alias("runs"))
+    runs = counts.groupBy("block").agg(F.collect_list(F.struct("span", "length", "totals")).alias("runs"))
     return blocks.select("block", "doc_ids", "sizes", "body").join(runs, "block").select("doc_ids", "sizes", "body", "runs").mapInArrow(
         read, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
               "base_score double, score double")

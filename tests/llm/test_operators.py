@@ -274,9 +274,24 @@ def test_scores(docs, rows, empty):
     want = sorted(sum(np.log10((counts[w] + 0.1) / (n + 0.1 * (v + 1))) for w in t) for _, t in tokens)
     assert np.allclose(sorted(r["base_score"] for r in got), want)
     assert {r["train_tokens"] for r in got} == {n}
-    assert sum(r["score"] for r in got) > sum(r["base_score"] for r in got)
     assert backoff_lm.score_texts(empty).count() == 0
 
+    seen = collections.Counter()
+    for i, t in tokens:
+        if not backoff_lm.held_out(i):
+            padded = [None, *t]
+            seen.update(tuple(padded[k:k + m]) for m in (2, 3) for k in range(len(padded) - m + 1))
+
+    def chance(context, word):
+        if not context:
+            return (counts[word] + 0.1) / (n + 0.1 * (v + 1))
+        times = seen[context] if len(context) == 2 else counts[context[0]]
+        return (seen[(*context, word)] + 200 * chance(context[1:], word)) / (times + 200)
+
+    plain = sorted(sum(np.log10(chance(tuple([None, *t][max(0, k - 1):k + 1]), w)) for k, w in enumerate(t)) for _, t in tokens)
+    assert np.allclose(sorted(r["score"] for r in got), plain)
+    assert sum(r["score"] for r in got) > sum(r["base_score"] for r in got)
+
 
 def test_licences(spark, empty):
     texts = ["Some prose.\nreleased under the MIT license", "Licensed under CC BY-NC 4.0.", "No licence here at all.", None, ""]
