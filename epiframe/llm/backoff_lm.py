@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +37,8 @@ from epiframe.session import run_dir
 BLOCK_BYTES = 6_000_000
 #: Bytes of text for each range of hashes, so that one range's counts fit a task.
 RANGE_BYTES = 50_000_000
+#: Tokens whose arcs are held in one lookup table, small enough to stay in a processor's cache.
+STRETCH = 20_000
 END = np.uint64(1)
 WIDE = np.uint64(2 ** 64 - 2 ** 8)
 FLOOR = 0.1
@@ -94,6 +97,11 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
 
 
+def _flat(numbers: np.ndarray) -> array:
+    """The numbers in an array whose single items plain Python reads quickly."""
+    return array("d" if numbers.dtype.kind == "f" else "q", numbers.tobytes())
+
+
 class Automaton:
     """The states and arcs that the texts of one block can reach.
 
@@ -104,9 +112,10 @@ class Automaton:
     shorter context; that leaves strength / (c + strength) for the failure arc.
     """
 
-    def __init__(self, words: Grams, pairs: Grams, triples: Grams, counts: list[np.ndarray], alone: np.ndarray, strength: float):
+    def __init__(self, words: Grams, pairs: Grams, triples: Grams, places: np.ndarray, counts: list[np.ndarray],
+                 alone: np.ndarray, strength: float):
         one, two, three = counts
-        self.n = n = len(words.keys)
+        n = len(words.keys)
         last, before = words.of[pairs.at], words.of[pairs.at - 1]
         after_pair = (two + strength * alone[last]) / (one[before] + strength)
         longer, shorter = pairs.of[triples.at - 1], pairs.of[triples.at]
@@ -115,34 +124,45 @@ class Automaton:
         home = np.where(one > 0, np.arange(1, n + 1), 0)
         # after its end mark, a text's last context is the next text's first one
         reached = np.where(last == end, home[end], 1 + n + np.arange(len(last)))
-        seen, known = np.flatnonzero(two), np.flatnonzero(three)
-        arcs = np.concatenate([(1 + before[seen]) * n + last[seen], (1 + n + longer[known]) * n + last[shorter[known]]])
-        self.arcs = dict(zip(arcs.tolist(), range(len(arcs))))
-        self.weight = np.log10(np.concatenate([after_pair[seen], after_triple[known]])).tolist()
-        self.target = np.concatenate([reached[seen], reached[shorter[known]]]).tolist()
-        self.failure = np.concatenate([np.zeros(n + 1, np.int64), 1 + last]).tolist()
-        self.price = np.log10(strength / (np.concatenate([[0], one, two]) + strength)).tolist()
-        self.alone, self.home, self.start = np.log10(alone).tolist(), home.tolist(), int(home[end])
-
-    def read(self, words: list[int]) -> list[float]:
-        """The log10 probability of each word of texts in a row, each closed by an end mark."""
-        arcs, weight, target, failure, price, n = self.arcs, self.weight, self.target, self.failure, self.price, self.n
-        state, out = self.start, []
-        for word in words:
-            total = 0.0
-            while state:
-                arc = arcs.get(state * n + word)
-                if arc is not None:
-                    total += weight[arc]
-                    state = target[arc]
-                    break
-                total += price[state]
-                state = failure[state]
-            else:
-                total += self.alone[word]
-                state = self.home[word]
-            out.append(total)
-        return out
+        self.words, self.pairs, self.triples, self.places = words.of, pairs.of, triples.of, places
+        # an arc's key is its state and word; those not seen in training have none
+        self.arcs = np.concatenate([np.where(two > 0, (1 + before) * n + last, -1),
+                                    np.where(three > 0, (1 + n + longer) * n + last[shorter], -1)])
+        self.weight = _flat(np.log10(np.concatenate([after_pair, after_triple])))
+        self.target = _flat(np.concatenate([reached, reached[shorter]]))
+        self.failure = _flat(np.concatenate([np.zeros(n + 1, np.int64), 1 + last]))
+        self.price = _flat(np.log10(strength / (np.concatenate([[0], one, two]) + strength)))
+        self.alone, self.home, self.start, self.n, self.n_pairs = _flat(np.log10(alone)), _flat(home), int(home[end]), n, len(last)
+
+    def _arcs_of(self, at: int, to: int) -> dict[int, int]:
+        """Numbers of the arcs that the tokens from ``at`` to ``to`` can take, by key."""
+        low, high = np.searchsorted(self.places, [at, to])
+        numbers = np.concatenate([self.pairs[at:to], self.n_pairs + self.triples[low:high]])
+        keys = self.arcs[numbers]
+        return dict(zip(keys[keys >= 0].tolist(), numbers[keys >= 0].tolist()))
+
+    def read(self) -> np.ndarray:
+        """The log10 probability of each token of the block, read from left to right."""
+        weight, target, failure, price, alone, home, n = (
+            self.weight, self.target, self.failure, self.price, self.alone, self.home, self.n)
+        state, out = self.start, array("d")
+        for at in range(0, len(self.words), STRETCH):
+            arcs = self._arcs_of(at, at + STRETCH)
+            for word in self.words[at:at + STRETCH].tolist():
+                total = 0.0
+                while state:
+                    arc = arcs.get(state * n + word)
+                    if arc is not None:
+                        total += weight[arc]
+                        state = target[arc]
+                        break
+                    total += price[state]
+                    state = failure[state]
+                else:
+                    total += alone[word]
+                    state = home[word]
+                out.append(total)
+        return np.array(out)
 
 
 def _store(docs: DataFrame, path: str) -> None:
@@ -259,14 +279,14 @@ def score_texts(docs: DataFrame, strength: float = 200.0) -> DataFrame:
             runs = sorted(batch.column("runs")[b].as_py(), key=lambda r: (r["length"], r["span"]))
             totals = [np.concatenate([np.zeros(0, np.int64)] + [_unpack(r["totals"]).astype(np.int64) for r in runs if r["length"] == k])
                       for k in (1, 2, 3)]
-            words, pairs, triples, _ = _grams(tokens, first)
+            words, pairs, triples, places = _grams(tokens, first)
             alone = (totals[0] + FLOOR) / (n_trained + FLOOR * (n_known_words + 1))
-            scores = Automaton(words, pairs, triples, totals, alone, strength).read(words.of.tolist())
+            scores = Automaton(words, pairs, triples, places, totals, alone, strength).read()
             add = lambda x: pa.array(np.add.reduceat(x, first[:-1]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([held_out(i) for i in ids]), pa.array(np.diff(first)),
                  add((totals[0] > 0)[words.of].astype(np.int64)), pa.array(np.full(len(ids), n_trained, np.int64)),
-                 add(np.log10(alone)[words.of]), add(np.array(scores))],
+                 add(np.log10(alone)[words.of]), add(scores)],
                 names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     runs = counts.groupBy("block").agg(F.collect_list(F.struct("span", "length", "totals")).alias("runs"))
