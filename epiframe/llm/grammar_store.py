@@ -26,49 +26,69 @@ BLOCK_FIELDS = ("part int, block_start bigint, n_tokens bigint, first_doc bigint
                 "doc_ids array<bigint>, doc_tokens array<int>, doc_symbols array<int>, rules binary, symbols binary")
 
 
-def compress(ids: np.ndarray, rounds: int = 3, rules_per_round: int = 4096,
-             least: int = 8) -> tuple[np.ndarray, np.ndarray, int]:
+def _replace_doubles(seq: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Replace pairs of equal symbols, counted from the start of each run; also the symbols that were doubled."""
+    same = seq[:-1] == seq[1:]
+    at = np.flatnonzero(same & ~ends[seq[:-1]])
+    if len(at) < least:
+        return seq, at[:0]
+    run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
+    at = at[(at - run) % 2 == 0]
+    doubled, counts = np.unique(seq[at], return_counts=True)
+    doubled = doubled[counts >= least]
+    at = at[np.isin(seq[at], doubled)]
+    seq[at] = len(ends) + np.searchsorted(doubled, seq[at])
+    return np.delete(seq, at + 1), doubled
+
+
+def compress(ids: np.ndarray, rules_per_round: int = 4096, least: int = 7) -> tuple[np.ndarray, np.ndarray, int]:
     """Symbols, rules (left, right) and the first rule's number.
 
+    Rounds go on until no pair occurs ``least`` times. A stored rule takes 12
+    bytes and each use of it saves a symbol of two, so rarer pairs save nothing.
+
     Each round takes the most frequent pairs such that no symbol stands first
     in one pair and second in another; their places then can't overlap, and
-    all are replaced at once. A symbol ending in the end id never stands first.
+    all are replaced at once. Pairs of equal symbols are replaced before them.
+    A symbol ending in the end id never stands first.
     """
     seq = ids.astype(np.int64)
     first = int(seq.max(initial=END_ID)) + 1
-    rules: list[tuple[int, int]] = []
-    ends = {END_ID}
-    for _ in range(rounds):
-        if len(seq) < 2:
-            break
-        keys = (seq[:-1] << 32) | seq[1:]
-        pairs, counts = np.unique(keys, return_counts=True)
-        often = np.flatnonzero(counts >= least)
+    rules = [np.zeros((0, 2), np.int64)]
+    ends = np.arange(first) == END_ID
+    while len(seq) > 1:
+        seq, doubled = _replace_doubles(seq, ends, least)
+        rules.append(np.stack([doubled, doubled], axis=1))
+        ends = np.append(ends, np.zeros(len(doubled), bool))
+        pairs, counts = np.unique((seq[:-1] << 32) | seq[1:], return_counts=True)
+        a, b = pairs >> 32, pairs & 0xFFFFFFFF
+        often = np.flatnonzero((counts >= least) & (a != b) & ~ends[a])
         often = often[np.argsort(-counts[often], kind="stable")[: 4 * rules_per_round]]
         left: dict[int, int] = {}
         right: dict[int, int] = {}
-        chosen = []
-        for key in pairs[often].tolist():
-            a, b = key >> 32, key & 0xFFFFFFFF
-            if a != b and a not in right and b not in left and a not in ends:
-                chosen.append((left.setdefault(a, len(left) + 1), right.setdefault(b, len(right) + 1)))
-                if b in ends:
-                    ends.add(first + len(rules))
-                rules.append((a, b))
+        chosen, places = [], []
+        for x, y in zip(a[often].tolist(), b[often].tolist()):
+            if x not in right and y not in left:
+                places.append((left.setdefault(x, len(left) + 1), right.setdefault(y, len(right) + 1)))
+                chosen.append((x, y))
                 if len(chosen) == rules_per_round:
                     break
         if not chosen:
+            if len(doubled):
+                continue
             break
-        size = first + len(rules)
+        size = len(ends)
+        rules.append(np.array(chosen, np.int64))
         of_left, of_right = np.zeros(size, np.int32), np.zeros(size, np.int32)
         of_left[list(left)], of_right[list(right)] = list(left.values()), list(right.values())
-        symbol = np.zeros((len(left) + 1, len(right) + 1), np.int64)
-        symbol[tuple(np.array(chosen).T)] = np.arange(size - len(chosen), size)
+        symbol = np.zeros((len(left) + 1, len(right) + 1), np.int32)
+        symbol[tuple(np.array(places).T)] = np.arange(size, size + len(chosen))
+        ends = np.append(ends, ends[rules[-1][:, 1]])
         new = symbol[of_left[seq[:-1]], of_right[seq[1:]]]
         at = np.flatnonzero(new)
         seq[at] = new[at]
         seq = np.delete(seq, at + 1)
-    return seq, np.array(rules, np.int64).reshape(-1, 2), first
+    return seq, np.concatenate(rules), first
 
 
 def symbol_lengths(rules: np.ndarray, first: int) -> np.ndarray:
@@ -79,9 +99,8 @@ def symbol_lengths(rules: np.ndarray, first: int) -> np.ndarray:
     return np.array(lengths, np.int64)
 
 
-def expansions(rules: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every symbol: its length, and where its ids start in one flat array."""
-    lengths = symbol_lengths(rules, first)
+def expansions(rules: np.ndarray, first: int, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every symbol, from the rules and stored lengths: its length, and where its ids start in one flat array."""
     starts = np.cumsum(lengths) - lengths
     flat = np.empty(lengths.sum(), np.uint32)
     flat[:first] = np.arange(first)
@@ -109,7 +128,7 @@ def _block(part: int, start: int, doc_ids: list, docs: list[np.ndarray]) -> tupl
     width = "<u2" if first + len(rules) <= 65536 else "<u4"
     head = np.array([first, int(width[-1])], "<u4").tobytes()
     return (part, start, int(sizes.sum()), min(known, default=None), max(known, default=None), doc_ids,
-            sizes.tolist(), np.diff(ends, prepend=0).tolist(), head + rules.astype("<u4").tobytes(),
+            sizes.tolist(), np.diff(ends, prepend=0).tolist(), head + np.column_stack([rules, lengths[first:]]).astype("<u4").tobytes(),
             symbols.astype(width).tobytes())
 
 
@@ -171,8 +190,9 @@ def read_store(spark: SparkSession, path: str, doc_ids: list[int] | None = None)
             for b in range(batch.num_rows):
                 row = {n: batch.column(n)[b].as_py() for n in batch.schema.names}
                 first, width = np.frombuffer(row["rules"], "<u4", 2).tolist()
-                rules = np.frombuffer(row["rules"], "<u4", offset=8).reshape(-1, 2).astype(np.int64)
-                symbols, table = np.frombuffer(row["symbols"], f"<u{width}"), expansions(rules, first)
+                rules = np.frombuffer(row["rules"], "<u4", offset=8).reshape(-1, 3).astype(np.int64)
+                lengths = np.concatenate([np.ones(first, np.int64), rules[:, 2]])
+                symbols, table = np.frombuffer(row["symbols"], f"<u{width}"), expansions(rules[:, :2], first, lengths)
                 start, at, out = row["base"] + row["block_start"], 0, []
                 for doc_id, n, m in zip(row["doc_ids"], row["doc_tokens"], row["doc_symbols"]):
                     if wanted is None or doc_id in wanted:

@@ -18,6 +18,8 @@ import numpy as np
 
 END_ID = 1
 MARK = "\0"
+#: Letters of distinct words whose ids are remembered.
+KEPT_LETTERS = 2_000_000
 #: How the vocabularies split a text before they merge bytes.
 SPACED_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
@@ -63,12 +65,16 @@ class TextEncoder:
         self.pieces, self.ascii_pieces = regex.compile(WORD_PIECES), re.compile(ASCII_WORD_PIECES)
         self.merger = tiktoken.Encoding("file", pat_str=r"[^\x00]+\x00" if suffix else SPACED_PIECES,
                                         mergeable_ranks=ranks, special_tokens={})
+        self.word_ids: dict[str, bytes] = {}
+        self.letters = 0
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[i for token, i in ranks.items() if suffix and token.endswith(MARK.encode())]] = True
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """One id array per text; null counts as empty."""
-        return [np.array(self._ids(t) if t else [], self.dtype) for t in texts]
+        return [np.asarray(self._ids(t) if t else [], self.dtype) for t in texts]
 
-    def _ids(self, text: str) -> list[int]:
+    def _ids(self, text: str) -> list[int] | np.ndarray:
         if self.named.search(text) or self.marks_words and UNUSUAL.search(text):
             return self.tokenizer.encode(text, add_special_tokens=False).ids
         if not self.marks_words:
@@ -77,8 +83,21 @@ class TextEncoder:
             words = self.ascii_pieces.findall(text.lower())
         else:
             words = self.pieces.findall(unicodedata.normalize("NFC", text).lower())
-        words.append("")
-        return self.merger.encode_ordinary(MARK.join(words))
+        return self._ids_of_words(words)
+
+    def _ids_of_words(self, words: list[str]) -> np.ndarray:
+        """Ids of the words in a row; only words not met lately are encoded, all at once."""
+        if self.letters > KEPT_LETTERS:
+            self.word_ids, self.letters = {}, 0
+        new = list(set(words).difference(self.word_ids))
+        if new:
+            text = MARK.join(new) + MARK
+            ids = np.array(self.merger.encode_ordinary(text), self.dtype)
+            ends = ((np.flatnonzero(self.closes[ids]) + 1) * ids.itemsize).tolist()
+            packed = ids.tobytes()
+            self.word_ids.update(zip(new, [packed[i:j] for i, j in zip([0, *ends], ends)], strict=True))
+            self.letters += len(text)
+        return np.frombuffer(b"".join(map(self.word_ids.__getitem__, words)), self.dtype)
 
 
 def text_slices(batches, column: str, max_bytes: int = 2_000_000):

@@ -136,6 +136,22 @@ def test_token_store(spark, docs, rows, empty):
     assert grammar_store.read_store(spark, nothing).count() == 0
 
 
+@pytest.mark.parametrize("ids", [
+    [], [END_ID], [END_ID] * 50, [5] * 999 + [END_ID], [5, 6, 7] * 300 + [END_ID],
+    np.random.default_rng(1).zipf(1.5, 20000).clip(0, 500).tolist()])
+def test_grammar_leaves_no_pair_that_saves_space(ids):
+    ids = np.array(ids, np.uint32)
+    symbols, rules, first = grammar_store.compress(ids)
+    lengths = grammar_store.symbol_lengths(rules, first)
+    table = grammar_store.expansions(rules, first, lengths)
+    assert grammar_store.expand(symbols, *table).tolist() == ids.tolist()
+    texts = [grammar_store.expand(np.array([s]), *table) for s in range(first, first + len(rules))]
+    assert all(END_ID not in t[:-1] for t in texts)
+    ending = {END_ID} | {first + k for k, t in enumerate(texts) if t[-1] == END_ID}
+    left = collections.Counter((a, b) for a, b in zip(symbols.tolist(), symbols[1:].tolist()) if a != b and a not in ending)
+    assert max(left.values(), default=0) < 7
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_those_of_the_tokenizers_library(rows, name):
     path = tokenizer_file(name)
