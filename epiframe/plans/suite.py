@@ -203,7 +203,7 @@ def local_analysis_run(spark: SparkSession, geography: DataFrame, database: str,
     landing = f"{root}/landing"
     csv_io.write_csv(generated, landing)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/db'")
-    warehouse.reload_observations_table(spark, landed.read_landed_files(spark, landing),
+    warehouse.reload_observations_table(spark, landed.read_with_headers(spark, landing),
                                         f"{database}.observations", f"{root}/load")
     obs = spark.table(f"{database}.observations")
     known = {**NAMED_ANALYSES, "continent_share": A.continent_share,
