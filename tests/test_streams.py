@@ -12,6 +12,7 @@ from epiframe.plans import analyses as A
 from epiframe.sources import landed
 from epiframe.sources.tables import observations, read_table
 from epiframe.streaming import streams
+from epiframe.streaming.batches import finished_batches
 from tests.oracle import assert_same_rows, duck
 
 
@@ -100,3 +101,13 @@ def test_unfinished_batch_folder_is_not_read(spark):
     spark.createDataFrame([("partial",)], "v string").write.parquet(f"{out}/micro_batch=1")
     os.remove(f"{out}/micro_batch=1/_SUCCESS")
     assert [r.v for r in streams.read_latest_snapshot(spark, out).collect()] == ["done"]
+
+
+def test_many_small_files_make_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(f"{root}/landing")
+    for i in range(250):
+        with open(f"{root}/landing/{i}.csv", "w", encoding="utf-8") as f:
+            f.write("date,country\n")
+    streams.ingest_landed_files(spark, f"{root}/landing", f"{root}/ck", f"{root}/table", f"{root}/rejected").awaitTermination()
+    assert finished_batches(spark, f"{root}/table") == [0]
