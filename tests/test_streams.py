@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +113,14 @@ def test_many_small_files_make_one_batch(spark):
             f.write("date,country\n")
     streams.ingest_landed_files(spark, f"{root}/landing", f"{root}/ck", f"{root}/table", f"{root}/rejected").awaitTermination()
     assert finished_batches(spark, f"{root}/table") == [0]
+
+
+def test_a_task_sends_one_sum_a_country_and_day(monkeypatch):
+    rows = {"country": ["Velmora", "Velmora", "Tevana"], "date": [dt.date(2021, 5, 27)] * 3, "new_cases": [1, 2, None]}
+    batch = pa.record_batch(rows, pa.schema([("country", pa.string()), ("date", pa.date32()), ("new_cases", pa.int64())]))
+    monkeypatch.setattr(streams, "ROWS_AT_ONCE", 7)
+    sums = pa.Table.from_batches(streams._partial_sums(iter([batch] * 5))).to_pylist()
+    assert sorted((r["country"], r["new_cases"]) for r in sums) == [("Tevana", None), ("Velmora", 15)]
+    monkeypatch.setattr(streams, "MOST_SUMS", 1)
+    early = pa.Table.from_batches(streams._partial_sums(iter([batch] * 5))).to_pylist()
+    assert len(early) > 2 and sum(r["new_cases"] or 0 for r in early) == 15
