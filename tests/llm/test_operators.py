@@ -264,6 +264,17 @@ def test_prose_may_mention_page_furniture(spark):
     assert [r[0] for r in table.select(line_quality.clean_lines(F.col("text"))).collect()] == [prose, prose]
 
 
+def test_common_characters_split_as_all_do():
+    """The faster pattern finds the pieces that the full one finds, whichever characters up to U+FFFF stand side by side."""
+    import regex
+
+    from epiframe.llm import token_ids
+
+    characters = [chr(i) for i in range(0x10000) if not 0xD800 <= i < 0xE000]
+    text = " ".join(a + b + a for a, b in zip(characters, characters[37:]))
+    assert token_ids.common_word_pieces().findall(text) == regex.findall(token_ids.WORD_PIECES, text)
+
+
 def test_near_copies(docs, rows, empty):
     sets = {}
     for doc_id, text, *_ in in_order(rows):
