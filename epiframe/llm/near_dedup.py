@@ -8,8 +8,9 @@ soon as the chance that its similarity reaches the threshold falls below
 
 Texts in one bucket are first compared with its smallest text only. Buckets
 whose texts are all linked by then are done; elsewhere the texts of different
-groups are compared as well. So a group of many thousand near copies costs
-about one comparison a text, and no link between groups is left out.
+groups are compared as well, and verified where they meet. So a group of many
+thousand near copies costs about one comparison a text, texts that are similar
+but not linked never leave as pairs, and no two linked groups stay apart.
 
 Texts with fewer words than a shingle count as one shingle. Null and empty
 texts have none and are linked with nothing. Rows equal in doc_id and text
@@ -40,6 +41,8 @@ SEEDS = np.random.default_rng(5).integers(1, 2 ** 63, 256, dtype=np.uint64) | np
 GROUP_TEXTS = 4000
 #: Pairs of them that it holds in memory at once.
 PAIRS_AT_ONCE = 32_768
+#: Shingles of texts met before that it keeps for further pairs.
+SHINGLES_KEPT = 4_000_000
 
 
 def shingle_set(hashes: np.ndarray, words: int) -> np.ndarray:
@@ -121,20 +124,24 @@ def _likely(pairs: DataFrame, signed: DataFrame, threshold: float, miss: float)
         compare, f"a {kind}, b {kind}")
 
 
-def _likely_across(open_: DataFrame, signed: DataFrame, threshold: float, miss: float) -> DataFrame:
-    """Likely pairs (a, b) of different labels in the same bucket, each found in its first common bucket only.
+def _links_across(open_: DataFrame, signed: DataFrame, docs: DataFrame, shingle_words: int, percent: int,
+                  miss: float) -> DataFrame:
+    """Links (a, b) that join the different labels of a bucket, each pair looked at in its first common bucket only.
 
     Takes columns bucket, band, n (the bucket's texts), b and label. A large
     bucket is cut into parts, and each two parts meet in a task of their own.
+    Pairs that the signatures leave are verified there on their full shingle
+    sets, unless earlier links connect them already.
     """
-    least = least_matches(threshold, miss)
+    least = least_matches(percent / 100, miss)
     parts = F.ceil(F.col("n") / GROUP_TEXTS).cast("int")
     part = F.pmod(F.xxhash64("b"), parts).cast("int")
     signed = probably_in(signed, F.col("doc"), open_.select("b"))
-    rows = (open_.join(signed.select(F.col("doc").alias("b"), "signature"), "b")
+    texts = _packed_texts(docs, open_.select("b")).withColumnRenamed("doc", "b")
+    rows = (open_.join(signed.select(F.col("doc").alias("b"), "signature"), "b").join(texts, "b")
             .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
             .select("bucket", "band", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"),
-                    "part", "b", F.xxhash64("label").alias("label"), "signature"))
+                    "part", "b", F.xxhash64("label").alias("label"), "signature", "text"))
 
     def meet(table):
         import pyarrow as pa
@@ -144,7 +151,19 @@ def _likely_across(open_: DataFrame, signed: DataFrame, threshold: float, miss:
         apart = table.column("x")[0].as_py() != table.column("y")[0].as_py()
         values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(n, -1)
         label, own = table.column("label").to_numpy(), table.column("part").to_numpy()
-        left, right = [], []
+        group, texts, left, right = label.copy(), table.column("text"), [], []
+        sets, held = {}, 0
+
+        def shingles(k: int) -> np.ndarray:
+            nonlocal held
+            if k not in sets:
+                if held > SHINGLES_KEPT:
+                    sets.clear()
+                    held = 0
+                sets[k] = packed_shingles(texts[k].as_py(), shingle_words)
+                held += len(sets[k])
+            return sets[k]
+
         step = max(1, PAIRS_AT_ONCE // n)
         for at in range(0, n, step):
             rows = slice(at, at + step)
@@ -162,10 +181,13 @@ def _likely_across(open_: DataFrame, signed: DataFrame, threshold: float, miss:
                 before = (values[i, :band * BAND_ROWS] == values[j, :band * BAND_ROWS]).reshape(len(i), band, BAND_ROWS)
                 new = ~before.all(axis=2).any(axis=1)
                 i, j = i[new], j[new]
-            left.append(i)
-            right.append(j)
+            for one, two in zip(i.tolist(), j.tolist()):
+                if group[one] != group[two] and linked(shingles(one), shingles(two), percent):
+                    group[group == group[two]] = group[one]
+                    left.append(one)
+                    right.append(two)
         b = table.column("b")
-        return pa.table({"x": b.take(pa.array(np.concatenate(left))), "y": b.take(pa.array(np.concatenate(right)))})
+        return pa.table({"x": b.take(pa.array(left, pa.int64())), "y": b.take(pa.array(right, pa.int64()))})
 
     kind = "struct<_id:bigint,_hash:bigint>"
     return (rows.groupBy("bucket", "x", "y").applyInArrow(meet, f"x {kind}, y {kind}")
@@ -191,17 +213,25 @@ def _packed_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             .select(F.struct("_id", "_hash").alias("doc"), "text").dropDuplicates(["doc"]))
 
 
+def packed_shingles(packed: bytes, words: int) -> np.ndarray:
+    """The shingle set of a compressed text."""
+    import pyarrow as pa
+    import zstandard
+
+    text = pa.array([zstandard.ZstdDecompressor().decompress(packed)], pa.binary())
+    return shingle_set(split_words(text, lower=True).hashes, words)
+
+
+def linked(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets overlap in at least ``percent`` of their union."""
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * both >= percent * (len(one) + len(two) - both)
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets overlap in at least ``percent`` of their union."""
     def check(batches):
         import pyarrow as pa
-        import zstandard
-
-        unpack = zstandard.ZstdDecompressor().decompress
-
-        def shingles(packed: bytes) -> np.ndarray:
-            text = pa.array([unpack(packed)], pa.binary())
-            return shingle_set(split_words(text, lower=True).hashes, shingle_words)
 
         last, one = None, None
         for batch in batches:
@@ -209,10 +239,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
             for left, right in zip(batch.column("ta"), batch.column("tb")):
                 left = left.as_py()
                 if left != last:
-                    last, one = left, shingles(left)
-                two = shingles(right.as_py())
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                keep.append(100 * both >= percent * (len(one) + len(two) - both))
+                    last, one = left, packed_shingles(left, shingle_words)
+                keep.append(linked(one, packed_shingles(right.as_py(), shingle_words), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     texts = _packed_texts(docs, _ends(pairs))
@@ -245,18 +273,17 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
     heads = members.groupBy("bucket").agg(F.min("doc").alias("a"), F.count("*").alias("n")).filter("n > 1")
     members = kept(members.join(heads, "bucket").select("bucket", "band", "n", "a", F.col("doc").alias("b")), "buckets")
 
-    def links(likely: DataFrame, name: str) -> DataFrame:
-        return kept(_verified(kept(likely, f"{name}-likely"), docs, shingle_words, percent), name)
-
     to_head = members.filter("a != b").select("a", "b").distinct()
-    found = links(_likely(to_head, own, percent / 100, miss), "to-head")
+    likely = kept(_likely(to_head, own, percent / 100, miss), "likely")
+    found = kept(_verified(likely, docs, shingle_words, percent), "to-head")
     groups = components(found)
     placed = (members.join(groups.withColumnRenamed("node", "b"), "b", "left")
               .select("bucket", "band", "n", "a", "b", F.coalesce("label", "b").alias("label")))
     mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
     # pairs with the bucket's head have been compared
-    open_ = placed.filter("a != b").join(mixed.select("bucket"), "bucket").select("bucket", "band", "n", "b", "label")
-    more = links(_likely_across(open_, own, percent / 100, miss), "across")
+    open_ = kept(placed.filter("a != b").join(mixed.select("bucket"), "bucket").select("bucket", "band", "n", "b", "label"),
+                 "open")
+    more = kept(_links_across(open_, own, docs, shingle_words, percent, miss), "across")
     if not more.isEmpty():
         groups = components(found.unionByName(more))
     groups = groups.withColumnRenamed("node", "head")

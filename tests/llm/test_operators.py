@@ -293,6 +293,21 @@ def test_near_copies(docs, rows, empty):
     assert near_dedup.near_groups(empty).count() == 0
 
 
+def test_similar_texts_leave_their_bucket_as_few_links(spark):
+    """Texts in one bucket that aren't linked yet: near copies give one link fewer than texts, near misses none."""
+    common = [f"w{i}" for i in range(100)]
+    near = [" ".join(common[:-1] + [f"end{k}"]) for k in range(12)]  # 96 of 98 shingles in common
+    miss = [" ".join(common[:-15] + [f"x{k}y{i}" for i in range(15)]) for k in range(12)]  # 82 of 112
+    table = spark.createDataFrame(list(enumerate(near + miss)), "doc_id bigint, text string")
+    signed = near_dedup._signatures(table, 4)
+    open_ = signed.select(F.lit(1).cast("long").alias("bucket"), F.lit(0).alias("band"), F.lit(24).cast("long").alias("n"),
+                          F.col("doc").alias("b"), F.col("doc").alias("label"))
+    links = [(r.a._id, r.b._id) for r in near_dedup._links_across(open_, signed, table, 4, 80, 1e-4).collect()]
+    assert len(links) == 11 and {i for pair in links for i in pair} == set(range(12))
+    got = near_dedup.near_groups(table, shingle_words=4).collect()
+    assert {r.doc._id: r["first"]._id for r in got} == {i: 0 if i < 12 else i for i in range(24)}
+
+
 def test_scores(docs, rows, empty):
     got = backoff_lm.score_texts(docs).collect()
     tokens = [(r[0], [*WORD.findall((r[1] or "").encode().lower().decode()), None]) for r in rows]
