@@ -110,8 +110,9 @@ def merge_batches(spark: SparkSession, folder: str, schema: T.StructType, partit
     files = F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) * row_bytes / target_bytes)).cast("int")
     first, target = (again[0][0] if again else loose[0]), f"{folder}/{MERGED}"
     if partitions:
-        # a large partition is dealt out to as many tasks as it gets files
-        shares = kept.groupBy(*partitions).agg(files.alias("_files"))
+        # a large partition is dealt out to as many tasks as it gets files; there is one small row a partition to
+        # join, so the table's own rows aren't gathered by partition for it
+        shares = F.broadcast(kept.groupBy(*partitions).agg(files.alias("_files")))
         dealt = kept.join(shares, list(partitions)).withColumn("_file", F.pmod(F.monotonically_increasing_id(), "_files"))
         kept = dealt.repartition(*partitions, "_file").drop("_files", "_file")
     else:

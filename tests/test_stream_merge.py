@@ -81,3 +81,18 @@ def test_a_late_row_changes_every_later_total(spark):
                    ("Velm", 4): (None, 15), ("Velm", 5): (3, 18)}
     # only changed days are written again
     assert spark.read.parquet(f"{root}/out/micro_batch=1").where("country = 'Orlan'").isEmpty()
+
+
+def test_many_small_files_are_looked_up_in_few_tasks(spark):
+    root, files = tempfile.mkdtemp(prefix="many-"), 80
+    os.mkdir(f"{root}/landing")
+    for n in range(files):
+        with open(f"{root}/landing/{n}.csv", "w") as out:
+            out.write("date,country,continent,a,b,c,d,e,f\n2021-01-02,Velm,Asia,1,0,0,1,0,0\n")
+    query = streams.ingest_landed_files(spark, f"{root}/landing", f"{root}/ck", f"{root}/table", f"{root}/quarantine")
+    query.awaitTermination()
+    assert streams.read_ingested(spark, f"{root}/table").count() == files
+    tracker = spark.sparkContext.statusTracker()
+    jobs = tracker.getJobIdsForGroup(str(query.runId))
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert tasks and max(tasks) < files
